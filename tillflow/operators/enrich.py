@@ -35,8 +35,12 @@ def enrich(
     products: DataFrame,
     stores: DataFrame,
     locations: DataFrame,
+    extra: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Left joins on equal non-null keys; repeated dimension keys multiply lines."""
+    """Left joins on equal non-null keys; repeated dimension keys multiply lines.
+
+    ``extra`` names fact columns carried through after the enriched columns.
+    """
     cust = _keyed(
         customers,
         "customer_id",
@@ -49,9 +53,10 @@ def enrich(
     loc = _keyed(locations, "location_id", ["store_city", "state", "country"])
     st_loc = left_join_nullsafe_skew(st, loc, "location_id")
     facts = lines.select(
-        "transaction_id", "ts", "store_id", "product_id", "customer_id", "quantity", "total_amount"
+        "transaction_id", "ts", "store_id", "product_id", "customer_id", "quantity", "total_amount",
+        *extra,
     )
     out = left_join_nullsafe_skew(facts, cust, "customer_id")
     out = left_join_nullsafe_skew(out, prod, "product_id")
     out = left_join_nullsafe_skew(out, st_loc, "store_id")
-    return out.select(*[c for c in ENRICHED_COLUMNS if c in out.columns])
+    return out.select(*[c for c in ENRICHED_COLUMNS if c in out.columns], *extra)

@@ -56,17 +56,17 @@ def product_display(keyed: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def left_join_nullsafe_skew(fact: DataFrame, dim: DataFrame, key: str) -> DataFrame:
-    """``fact LEFT JOIN dim USING (key)`` where null keys never enter the shuffle.
+def left_join_nullsafe_skew(fact: DataFrame, dim: DataFrame, key: str, spread: int = 4096) -> DataFrame:
+    """``fact LEFT JOIN dim USING (key)`` where null keys do not pile up in one task.
 
     Null keys match nothing, yet a shuffled join hashes them all to one
     partition; a fact table where a fifth of the lines lack a customer would
-    put that fifth in one task.  Those rows bypass the join and get null
-    dimension columns instead.
+    put that fifth in one task.  The join runs on (k, is_null): a null key's k
+    is a hash of the row spread over ``spread`` values, and its is_null flag
+    never equals the dimension's, so it still matches nothing.  One scan, one
+    join, no union.
     """
-    matched = fact.where(F.col(key).isNotNull()).join(dim, key, "left")
-    unmatched = fact.where(F.col(key).isNull())
-    for field in dim.schema.fields:
-        if field.name != key:
-            unmatched = unmatched.withColumn(field.name, F.lit(None).cast(field.dataType))
-    return matched.unionByName(unmatched)
+    salt = F.xxhash64(*[F.col(c) for c in fact.columns]) % spread
+    f = fact.withColumn("_jk", F.coalesce(F.col(key), salt)).withColumn("_jn", F.col(key).isNull())
+    d = dim.withColumnRenamed(key, "_jk").withColumn("_jn", F.lit(False))
+    return f.join(d, ["_jk", "_jn"], "left").drop("_jk", "_jn")

@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillflow.session import shared_dir, shuffle_partitions
+from tillflow.session import cut_lineage, shuffle_partitions
 
 
 def global_positions(
@@ -28,9 +28,7 @@ def global_positions(
 
     Rows that tie on every order column may take either position.
     """
-    spark = df.sparkSession
-    shared_dir(spark)
-    parts = shuffle_partitions(spark)
+    parts = shuffle_partitions(df.sparkSession)
     pid = F.spark_partition_id()
     numbered = (
         df.repartitionByRange(parts, *order)
@@ -40,10 +38,7 @@ def global_positions(
             "_local", F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33)
         )
     )
-    # Persist first so the checkpoint write reuses the computed partitions.
-    cached = numbered.persist()
-    numbered = cached.checkpoint(eager=True)
-    cached.unpersist()
+    numbered = cut_lineage(numbered)
     # One row per partition: a bounded table, safe to order in one task and broadcast.
     offsets = (
         numbered.groupBy("_pid")

@@ -45,3 +45,17 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+
+
+def cut_lineage(df):
+    """Materialises ``df`` as a reliable checkpoint in the shared folder.
+
+    The data is persisted while the checkpoint is written, so it is computed
+    once; the returned DataFrame reads the checkpoint files and survives the
+    loss of executors.
+    """
+    shared_dir(df.sparkSession)
+    cached = df.persist()
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
