@@ -222,11 +222,12 @@ def monthly_performance(lines: DataFrame) -> DataFrame:
     )
 
 
-_MONTHS = Window.orderBy("month")
+def _months() -> Window:
+    return Window.orderBy("month")
 
 
 def monthly_growth(months: DataFrame) -> DataFrame:
-    prev = F.lag("revenue").over(_MONTHS)
+    prev = F.lag("revenue").over(_months())
     return months.select(
         "month",
         "month_label",
@@ -236,7 +237,7 @@ def monthly_growth(months: DataFrame) -> DataFrame:
 
 
 def monthly_trendlines(months: DataFrame) -> DataFrame:
-    numbered = months.withColumn("x", (F.row_number().over(_MONTHS) - 1).cast("int"))
+    numbered = months.withColumn("x", (F.row_number().over(_months()) - 1).cast("int"))
     fit = numbered.agg(
         F.regr_slope("revenue", "x").alias("revenue_slope"),
         F.regr_intercept("revenue", "x").alias("revenue_intercept"),
@@ -259,8 +260,8 @@ def monthly_trendlines(months: DataFrame) -> DataFrame:
 
 def _gradient(c: str) -> F.Column:
     x = F.col(c)
-    nxt = F.lead(c).over(_MONTHS)
-    prv = F.lag(c).over(_MONTHS)
+    nxt = F.lead(c).over(_months())
+    prv = F.lag(c).over(_months())
     return F.coalesce((nxt - prv) / 2.0, nxt - x, x - prv)
 
 
