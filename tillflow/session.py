@@ -47,6 +47,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
 
 
+def python_partitions(spark: SparkSession) -> int:
+    """Partitions for CPU-heavy Python steps.
+
+    Adaptive execution merges small shuffle partitions by byte size, which
+    would put a small but compute-heavy input (series to fit, text pairs to
+    score) into one task.  A repartition to a fixed count is left alone, so
+    Python work is spread over at least every core of the cluster.
+    """
+    return max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+
+
 def cut_lineage(df):
     """Materialises ``df`` as a reliable checkpoint in the shared folder.
 
