@@ -157,6 +157,6 @@ def identify_languages(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, least: float = 0.5) -> DataFrame:
+def keep_identified(docs: DataFrame, model: LanguageModel, least: float = 0.4) -> DataFrame:
     """Documents whose language is recognised with at least the given mean probability."""
     return docs.where(predict(model, F.col("text"))["score"] >= least)

@@ -108,7 +108,7 @@ def _leanings(words: Words, toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
         n = np.bincount(words.grams, counts[words.owners], BUCKETS) + np.bincount(words.whole, counts, BUCKETS)
         logs.append((n, counts.sum()))
     (t, all_t), (c, all_c) = logs
-    prior = all_t / max(all_t + all_c, 1)
+    prior = (all_t + 1) / (all_t + all_c + 2)
     out = np.log((t + 2 * prior) / max(all_t, 1)) - np.log((c + 2 * (1 - prior)) / max(all_c, 1))
     out[0] = 0
     return out.astype(np.float32)
