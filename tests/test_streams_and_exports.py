@@ -5,7 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from tests.fixtures import POS_ROWS, POS_SCHEMA
-from tillflow.sources.export import validate_export, write_csv
+from tillflow.sources.export import read_csv, validate_export, write_csv
 from tillflow.streaming import loads as L
 
 
@@ -81,3 +81,23 @@ def test_csv_export_round_trip(spark, scratch):
     assert not w.valid and w.missing == ["other"] and w.extra == ["text"]
     gone = validate_export(spark, os.path.join(scratch, "absent.csv"), ["id"]).first()
     assert (gone.valid, gone.row_count, gone.column_count) == (False, 0, 0)
+
+
+def test_a_half_written_batch_is_loaded_again(spark, scratch):
+    src, target = os.path.join(scratch, "src"), os.path.join(scratch, "t")
+    lines = _source_with_batches(spark, src)
+    L.append_new_transactions(spark, lines.where("transaction_id <= 3"), 0, target)
+    left = L.new_attempt(f"{target}/batch=1")  # a stop leaves data files without the finishing marker
+    L.canonical_load_rows(lines.where("transaction_id = 4")).write.parquet(left)
+    os.remove(os.path.join(left, "_SUCCESS"))
+    assert not L.committed(spark, f"{target}/batch=1")
+    for _ in range(2):
+        L.append_new_transactions(spark, lines.where("transaction_id > 3"), 1, target)
+    got = [r.transaction_id for r in L.read_finished(spark, target, L.LOAD_SCHEMA).collect()]
+    assert sorted(got) == [1, 2, 3, 4, 5, 6, 7]
+
+
+def test_csv_export_keeps_padding(spark, scratch):
+    df = spark.createDataFrame([("  Ana ",)], "name string")
+    path = write_csv(df, os.path.join(scratch, "padded.csv"))
+    assert read_csv(spark, path).first().name == "  Ana "

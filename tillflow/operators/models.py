@@ -32,11 +32,12 @@ def with_calendar_inputs(df: DataFrame, ts: str = "ts") -> DataFrame:
 
 
 def _prediction_rows(scored: DataFrame, label: str, pred: Column) -> DataFrame:
+    """Predictions not below zero; null and minus infinity stay, so that later checks see them."""
     return scored.select(
         "position",
         "transaction_id",
         F.col(label).cast("double").alias("actual"),
-        F.greatest(pred, F.lit(0.0)).alias("predicted"),
+        F.when((pred < 0) & (pred > float("-inf")), 0.0).otherwise(pred).alias("predicted"),
     )
 
 

@@ -24,8 +24,11 @@ def series_window() -> Window:
     return Window.partitionBy(*SERIES).orderBy(*LINE_ORDER)
 
 
-def lag_features(lines: DataFrame, target: str = "quantity") -> DataFrame:
-    """lag_1, lag_7 and the trailing 7-row mean / sample std, current row excluded."""
+def lag_features(lines: DataFrame, target: str = "quantity", extra: tuple[str, ...] = ()) -> DataFrame:
+    """lag_1, lag_7 and the trailing 7-row mean / sample std, current row excluded.
+
+    ``extra`` names further columns of the lines to carry along.
+    """
     w = series_window()
     y = F.col(target).cast("double")
     prior = w.rowsBetween(-7, -1)
@@ -39,6 +42,7 @@ def lag_features(lines: DataFrame, target: str = "quantity") -> DataFrame:
         F.lag(y, 7).over(w).alias("lag_7"),
         F.avg(y).over(prior).alias("rolling_mean_7"),
         F.stddev_samp(y).over(prior).alias("rolling_std_7"),
+        *extra,
     )
 
 

@@ -40,6 +40,12 @@ def enriched_all(src: Sources) -> DataFrame:
     return enrich(valid_lines(src.pos_transactions), src.customers, src.products, src.stores, src.locations)
 
 
+def one_per_key(df: DataFrame, key: str) -> DataFrame:
+    """One row per key, the smallest by all other columns in turn, so that joins keep one row per line."""
+    rest = [c for c in df.columns if c != key]
+    return df.groupBy(key).agg(F.min(F.struct(*rest)).alias("row")).select(key, "row.*")
+
+
 def build_feature_matrix(src: Sources, scale: bool = True) -> DataFrame:
     """Leakage-free feature table: one row per enriched training row.
 
@@ -51,7 +57,11 @@ def build_feature_matrix(src: Sources, scale: bool = True) -> DataFrame:
     split = cut_lineage(split_lines(src))
     rows = cut_lineage(
         enrich(
-            split, src.customers, src.products, src.stores, src.locations,
+            split,
+            src.customers,
+            one_per_key(src.products, "product_id"),
+            one_per_key(src.stores, "store_id"),
+            src.locations,
             extra=("loaded_at", "position", "part", "y"),
         )
     )
@@ -71,16 +81,10 @@ def build_feature_matrix(src: Sources, scale: bool = True) -> DataFrame:
     out = fx.apply_vocabulary(out, vocab, cat_cols)
     out = out.join(fx.key_counts(banded_train, "store_id", "store_popularity"), "store_id", "left")
     out = out.join(fx.key_counts(banded_train, "customer_id", "customer_frequency"), "customer_id", "left")
-    lags = lag_features(split).select(
-        "transaction_id", "ts", "store_id", "product_id", "lag_1", "lag_7", "rolling_mean_7", "rolling_std_7"
-    )
-    out = out.join(
-        lags.dropDuplicates(["transaction_id", "ts", "store_id", "product_id"]),
-        ["transaction_id", "ts", "store_id", "product_id"],
-        "left",
-    )
+    lags = lag_features(split, extra=("position",)).select("position", "lag_1", "lag_7", "rolling_mean_7", "rolling_std_7")
+    out = out.join(lags, "position", "left")
     out = cut_lineage(out)
-    feats = fx.numeric_feature_columns(out)
+    feats = fx.feature_columns(out, working=("y", "position"))
     fill_train = out.where(F.col("part") == "train")
     meds = fx.medians(fill_train, feats)
     filled = fx.fill_with(out, meds, feats)

@@ -269,7 +269,7 @@ def compare_models(
             preds_all = cleaned if preds_all is None else preds_all.unionByName(cleaned)
         except Exception as exc:  # recorded; the comparison continues with the next model
             inf = float("inf")
-            metric_rows.append((kind, inf, inf, inf, float("-inf"), inf, time.monotonic() - t0, 0, True, repr(exc)[:500]))
+            metric_rows.append((kind, inf, inf, inf, float("-inf"), inf, time.monotonic() - t0, 0, True, repr(exc)))
     metrics = spark.createDataFrame(
         metric_rows,
         "model_name string, mse double, rmse double, mae double, r2 double, mape double, "

@@ -43,6 +43,17 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/tillflow/{job}/{stamp}-{uuid.uuid4().hex[:10]}"
 
 
+def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders matching ``pattern`` whose write ran to its end, in name order.
+
+    Spark adds the ``_SUCCESS`` file last, so a folder that a stopped job left
+    half written has files but no marker.
+    """
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    found = marker.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marker) or []
+    return sorted(status.getPath().getParent().toString() for status in found)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
 

@@ -9,14 +9,13 @@ version.  JDBC sources read in parallel on a numeric partition column.
 
 from __future__ import annotations
 
-import re
 import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
+from tillflow.session import finished_folders, new_run_dir
 from tillflow.sources.tables import (
     CANONICAL_NAMES,
     EXPECTED_COLUMNS,
@@ -71,13 +70,8 @@ def jdbc_scan(
 
 
 def versions(spark: SparkSession, table_dir: str) -> list[str]:
-    """Committed versions of a canonical table, oldest first."""
-    try:
-        files = spark.read.parquet(table_dir).inputFiles()
-    except AnalysisException:
-        return []
-    found = {m.group(1) for f in files if (m := re.search(r"/version=([^/]+)/", f))}
-    return sorted(found)
+    """Completely written versions of a canonical table, oldest first."""
+    return [folder.rsplit("/version=", 1)[1] for folder in finished_folders(spark, f"{table_dir}/version=*")]
 
 
 def read_canonical(spark: SparkSession, target_dir: str, table: str) -> DataFrame:
@@ -150,8 +144,6 @@ def table_preview(spark: SparkSession, source_dir: str, table: str = "pos_transa
 
 # ---------------------------------------------------------------- jobs
 def source_bulk_ingest_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    from tillflow.session import new_run_dir
-
     return bulk_ingest(spark, source_dir, new_run_dir(spark, "canonical"), force=False)
 
 

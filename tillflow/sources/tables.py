@@ -68,6 +68,20 @@ ID_COLUMNS = {
 }
 MONEY_COLUMNS = {"unit_price", "total_amount", "base_cost", "price"}
 QUANTITY_COLUMNS = {"quantity", "stock_quantity", "min_threshold"}
+# What a sale or a stock count reports; unknown before it happens.
+MEASURES = {"quantity", "unit_price", "discount", "total_amount", "stock_quantity", "min_threshold"}
+TIMES = {"ts", "first_purchase", "updated_at", "loaded_at"}
+
+
+def column_role(name: str) -> str | None:
+    """``key``, ``measure``, ``time`` or ``attribute``; None for a column outside the retail schema."""
+    if name in ID_COLUMNS:
+        return "key"
+    if name in MEASURES:
+        return "measure"
+    if name in TIMES:
+        return "time"
+    return "attribute" if any(name in columns for columns in EXPECTED_COLUMNS.values()) else None
 TIME_COLUMNS = {"loaded_at", "updated_at"}
 
 

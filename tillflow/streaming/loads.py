@@ -4,20 +4,22 @@ Sale lines are read as a file stream.  Repeated transactions must count once
 however late the repeat arrives, so no watermark can bound the set of seen ids;
 instead of an ever-growing state store, each micro-batch (``foreachBatch``)
 anti-joins its lines against the ids already written and appends only new ones.
-Every batch writes into its own ``batch=<id>`` folder and is skipped when that
-folder is already committed, so a restart from the checkpoint neither loses nor
-repeats rows.  Daily store revenue is kept as per-batch increments and summed on
+Every batch writes into its own ``batch=<id>`` folder and is skipped only when a
+write there has finished; half-written attempts are never read.  A restart from
+the checkpoint therefore neither loses nor repeats rows.  Daily store revenue is kept as per-batch increments and summed on
 read, which makes late lines update their own day.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from tillflow.functions.numbers import money
 from tillflow.functions.times import event_time
+from tillflow.session import finished_folders
 from tillflow.sources.tables import table_path
 
 LOAD_COLUMNS = (
@@ -26,19 +28,22 @@ LOAD_COLUMNS = (
 )
 
 
-def committed(spark: SparkSession, path: str) -> bool:
-    """True when a Parquet folder holds committed data."""
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
+def committed(spark: SparkSession, folder: str) -> bool:
+    """True when some attempt at writing this batch finished."""
+    return bool(finished_folders(spark, f"{folder}/attempt=*"))
+
+
+def new_attempt(folder: str) -> str:
+    """Where a batch is written; a batch that a stop interrupted starts over in another folder."""
+    return f"{folder}/attempt={uuid.uuid4().hex}"
 
 
-def read_if_any(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    if committed(spark, path):
-        return spark.read.parquet(path)
-    return spark.createDataFrame([], schema)
+def read_finished(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows of all finished batches."""
+    folders = finished_folders(spark, f"{path}/batch=*/attempt=*")
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*folders)
 
 
 def line_stream(spark: SparkSession, source_dir: str, name: str = "pos_transactions", max_files: int = 1) -> DataFrame:
@@ -76,8 +81,8 @@ def append_new_transactions(spark: SparkSession, batch: DataFrame, batch_id: int
     if committed(spark, out):
         return
     rows = canonical_load_rows(batch)
-    seen = read_if_any(spark, target, LOAD_SCHEMA + ", batch bigint").select("transaction_id")
-    rows.join(seen, "transaction_id", "left_anti").write.mode("append").parquet(out)
+    seen = read_finished(spark, target, LOAD_SCHEMA).select("transaction_id")
+    rows.join(seen, "transaction_id", "left_anti").write.parquet(new_attempt(out))
 
 
 def incremental_transaction_load(
@@ -92,11 +97,11 @@ def incremental_transaction_load(
         .start()
     )
     query.awaitTermination()
-    return spark.read.parquet(target).select(*LOAD_COLUMNS)
+    return read_finished(spark, target, LOAD_SCHEMA).select(*LOAD_COLUMNS)
 
 
 STATE_SCHEMA = (
-    "kind string, transaction_id bigint, store_id bigint, day date, revenue decimal(28,4), lines bigint, batch bigint"
+    "kind string, transaction_id bigint, store_id bigint, day date, revenue decimal(28,4), lines bigint"
 )
 
 
@@ -110,7 +115,7 @@ def update_daily_revenue(spark: SparkSession, batch: DataFrame, batch_id: int, s
         F.min_by(F.struct("store_id", "_t", "total_amount"), "loaded_at").alias("r")
     )
     fresh = once.select("transaction_id", "r.*")
-    seen = read_if_any(spark, state, STATE_SCHEMA).where(F.col("kind") == "seen").select("transaction_id")
+    seen = read_finished(spark, state, STATE_SCHEMA).where(F.col("kind") == "seen").select("transaction_id")
     new = fresh.join(seen, "transaction_id", "left_anti")
     ids = new.select(
         F.lit("seen").alias("kind"), "transaction_id", F.lit(None).cast("bigint").alias("store_id"),
@@ -126,11 +131,11 @@ def update_daily_revenue(spark: SparkSession, batch: DataFrame, batch_id: int, s
         )
         .select(F.lit("inc").alias("kind"), F.lit(None).cast("bigint").alias("transaction_id"), "store_id", "day", "revenue", "lines")
     )
-    ids.unionByName(increments).write.mode("append").parquet(out)
+    ids.unionByName(increments).write.parquet(new_attempt(out))
 
 
 def daily_store_revenue(spark: SparkSession, state: str) -> DataFrame:
-    inc = read_if_any(spark, state, STATE_SCHEMA).where(F.col("kind") == "inc")
+    inc = read_finished(spark, state, STATE_SCHEMA).where(F.col("kind") == "inc")
     return inc.groupBy("store_id", "day").agg(
         F.sum("revenue").cast("double").alias("revenue"), F.sum("lines").cast("long").alias("lines")
     )
