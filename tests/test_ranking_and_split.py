@@ -57,3 +57,11 @@ def test_results_do_not_depend_on_partitioning(spark, data_dir):
     a = sorted(map(tuple, store_efficiency(lines, src.stores).collect()))
     b = sorted(map(tuple, store_efficiency(lines.repartition(13, F.rand(1)), src.stores).collect()))
     assert a == b
+
+
+def test_quantiles_of_a_column_with_one_dominant_value(spark):
+    values = [7.0] * 5000 + [float(i) for i in range(500)]
+    df = spark.createDataFrame([(v, None) for v in values], "a double, empty double")
+    found = {(r.column_name, r.prob): r.value for r in exact_quantiles(df, ["a", "empty"], [0.001, 0.5, 0.95]).collect()}
+    for p in (0.001, 0.5, 0.95):
+        assert np.isclose(found["a", p], np.quantile(values, p)) and found["empty", p] is None

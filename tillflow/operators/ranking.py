@@ -3,8 +3,8 @@
 Spark's ``row_number()`` over an unpartitioned window moves every row into one
 task, and the exact ``percentile`` aggregate keeps every distinct value of the
 input in one final buffer.  Both break at scale.  Here the input is
-range-partitioned on the sort key (Spark samples the key, so a hot value is
-split over many partitions), sorted within each partition and numbered there;
+range-partitioned on the sort key, sorted within each partition and numbered
+there;
 the per-partition counts form a table with one row per partition, whose running
 sum gives each partition's offset.  The numbered rows are checkpointed to the
 shared folder first, so the counts and the positions come from one and the
@@ -61,26 +61,35 @@ def global_positions(
     )
 
 
+def columns_as_rows(df: DataFrame, columns: Sequence[str], kind: str) -> DataFrame:
+    """(column_name, value) for every row and column, in one pass over ``df``."""
+    cells = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast(kind).alias("value")) for c in columns]
+    return df.select(F.inline(F.array(*cells)))
+
+
 def exact_quantiles(
     df: DataFrame, columns: Sequence[str], probs: Sequence[float]
 ) -> DataFrame:
     """Exact quantiles with linear interpolation, like ``percentile``.
 
     Returns one row per (column_name, prob) with ``value`` (null when the column
-    has no non-null value).  Nulls and NaNs are ignored.  The values of all
-    columns are stacked into one (column_name, v) table, sorted once and
-    numbered globally; each column's values occupy a contiguous run of
-    positions, so the rank inside a column is its position minus the run start.
+    has no non-null value).  Nulls and NaNs are ignored.  Rows are counted per
+    value first, so a value that most rows share is one row from then on.
+    Running totals over the distinct values, range-partitioned, then give the
+    positions that each value takes.
     """
     spark = df.sparkSession
-    stacked = None
-    for c in columns:
-        part = df.select(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v"))
-        stacked = part if stacked is None else stacked.unionByName(part)
-    stacked = stacked.where(F.col("v").isNotNull() & ~F.isnan("v"))
-    pos = global_positions(stacked, ["column_name", "v"], "_pos")
+    values = columns_as_rows(df, columns, "double").where("value is not null and not isnan(value)")
+    counts = values.groupBy("column_name", F.col("value").alias("v")).agg(F.count(F.lit(1)).alias("_rows"))
+    ranges = counts.repartitionByRange(shuffle_partitions(spark), "column_name", "v")
+    ranges = cut_lineage(ranges.withColumn("_pid", F.spark_partition_id()))
+    earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranges.groupBy("_pid").agg(F.sum("_rows").alias("_sum"))
+    offsets = offsets.select("_pid", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy("_pid").orderBy("column_name", "v")
+    pos = ranges.join(F.broadcast(offsets), "_pid").withColumn("_end", F.sum("_rows").over(within) + F.col("_offset"))
     runs = pos.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_start")
+        F.sum("_rows").alias("_n"), F.min(F.col("_end") - F.col("_rows")).alias("_start")
     )
     grid = spark.createDataFrame(
         [(c, float(p)) for c in columns for p in probs], "column_name string, prob double"
@@ -102,9 +111,9 @@ def exact_quantiles(
             )
         ).alias("w"),
     ).select("column_name", "prob", "w.side", "w._pos")
-    picked = pos.join(F.broadcast(wanted), ["column_name", "_pos"]).groupBy(
-        "column_name", "prob"
-    ).agg(
+    holds = "p.column_name = w.column_name and w._pos < p._end and w._pos >= p._end - p._rows"
+    found = pos.alias("p").join(F.broadcast(wanted).alias("w"), F.expr(holds))
+    picked = found.select("w.column_name", "prob", "side", "v").groupBy("column_name", "prob").agg(
         F.max(F.when(F.col("side") == "lo", F.col("v"))).alias("_vlo"),
         F.max(F.when(F.col("side") == "hi", F.col("v"))).alias("_vhi"),
     )
@@ -131,7 +140,7 @@ def quantile_row(
 def quantile_columns(df: DataFrame, spec: Sequence[tuple[str, float, str]]) -> DataFrame:
     """One-row DataFrame of exact quantiles, ``spec`` = (column, prob, output name).
 
-    All columns are sorted in one pass.
+    All columns are read in one pass.
     """
     columns = list(dict.fromkeys(c for c, _, _ in spec))
     probs = sorted({float(p) for _, p, _ in spec})
