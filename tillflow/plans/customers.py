@@ -9,7 +9,7 @@ no step holds all customers in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.times import day_span
@@ -231,6 +231,26 @@ def sample_distinct(lines: DataFrame, customers: DataFrame, k: int = 3, seed: in
     )
 
 
+def cohort_retention(lines: DataFrame) -> DataFrame:
+    """Per month of first purchase and later month: how many of its customers bought again, and their revenue."""
+    month = F.trunc("ts", "month").alias("month")
+    active = lines.where("customer_id is not null").groupBy("customer_id", month).agg(F.sum("total_amount").alias("spent"))
+    # At most one row per month, however much a customer buys.
+    first = F.min("month").over(Window.partitionBy("customer_id"))
+    cohorts = active.withColumn("cohort_month", first).groupBy("cohort_month", "month").agg(
+        F.count(F.lit(1)).alias("active_customers"), F.coalesce(F.sum("spent"), F.lit(0)).cast("double").alias("revenue")
+    )
+    size = F.max(F.when(F.col("month") == F.col("cohort_month"), F.col("active_customers")))
+    return cohorts.withColumn("cohort_size", size.over(Window.partitionBy("cohort_month"))).select(
+        "cohort_month",
+        F.months_between("month", "cohort_month").cast("int").alias("month_no"),
+        "cohort_size",
+        "active_customers",
+        (F.col("active_customers") / F.col("cohort_size") * 100).alias("retention_pct"),
+        "revenue",
+    )
+
+
 # ---------------------------------------------------------------- jobs
 def _src(spark: SparkSession, source_dir: str) -> tuple[Sources, DataFrame]:
     src = Sources(spark, source_dir)
@@ -287,3 +307,7 @@ def customer_frequency_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def sample_distinct_job(spark: SparkSession, source_dir: str) -> DataFrame:
     src, lines = _src(spark, source_dir)
     return sample_distinct(lines, src.customers, 3, 42)
+
+
+def cohort_retention_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cohort_retention(_src(spark, source_dir)[1])

@@ -15,11 +15,14 @@ from tillflow.operators.enrich import enrich
 from tillflow.operators.series import (
     daily_units,
     future_grid,
+    future_lags,
     lag_features,
     last_rows,
+    line_windows,
     sequence_windows,
 )
 from tillflow.operators.split import chronological_split, training_rows
+from tillflow.plans.stores import store_popularity
 from tillflow.session import cut_lineage
 from tillflow.sources.tables import Sources
 
@@ -101,6 +104,19 @@ def build_feature_matrix(src: Sources, scale: bool = True) -> DataFrame:
     return filled.select("transaction_id", "ts", "store_id", "product_id", "position", "part", "y", *feats)
 
 
+FUTURE_CALENDAR = (
+    "year", "month", "day", "dayofweek", "quarter", "is_weekend", "is_month_start", "is_month_end",
+)
+
+
+def future_features(lines: DataFrame, periods: int = 6) -> DataFrame:
+    """Feature rows for every future day of every series: lags, calendar and the store's line count."""
+    dated = fx.calendar_features(future_lags(lines, periods), "date")
+    rows = dated.join(store_popularity(lines), "store_id")
+    lags = ("lag_1", "lag_7", "rolling_mean_7", "rolling_std_7")
+    return rows.select("store_id", "product_id", "date", "step", *lags, *FUTURE_CALENDAR, "store_rows")
+
+
 # ---------------------------------------------------------------- jobs
 def calendar_features_job(spark: SparkSession, source_dir: str) -> DataFrame:
     lines = valid_lines(Sources(spark, source_dir).pos_transactions)
@@ -199,3 +215,11 @@ def sequence_windows_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def future_grid_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return future_grid(valid_lines(Sources(spark, source_dir).pos_transactions), 6)
+
+
+def future_features_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return future_features(valid_lines(Sources(spark, source_dir).pos_transactions))
+
+
+def sequence_windows_inclusive_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return line_windows(valid_lines(Sources(spark, source_dir).pos_transactions))

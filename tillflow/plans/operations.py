@@ -1,4 +1,4 @@
-"""Reports for running the shops: stock below its minimum, payment methods, busy hours."""
+"""Reports for running the shops: stock and orders, payment methods, busy hours, products sold together."""
 
 from __future__ import annotations
 
@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.times import weekday_no
 from tillflow.operators.clean import valid_lines
+from tillflow.session import cut_lineage
 from tillflow.sources.tables import Sources
-from tillflow.streaming.loads import latest_stock
+from tillflow.streaming.loads import canonical_load_rows, latest_stock
 
 
 def revenue_and_lines() -> tuple:
@@ -47,6 +48,54 @@ def store_day_heatmap(lines: DataFrame) -> DataFrame:
     return lines.where("store_id is not null").groupBy(*keys).agg(*revenue_and_lines())
 
 
+DEMAND_DAYS = 30
+
+
+def replenishment_plan(log: DataFrame, sales: DataFrame, cover_days: int = 30) -> DataFrame:
+    """Per stock row: recent units a day, days until it runs out, and the order that covers ``cover_days``."""
+    day = F.to_date("ts")
+    last = sales.agg(F.max(day).alias("last_day"))
+    recent = sales.crossJoin(F.broadcast(last)).where(day > F.date_sub("last_day", DEMAND_DAYS))
+    demand = recent.groupBy("store_id", "product_id").agg(F.sum("quantity").cast("double").alias("units"))
+    stock = F.col("stock_quantity").cast("double")
+    need = F.coalesce(F.col("min_threshold").cast("double"), F.lit(0.0)) + cover_days * F.col("daily_units")
+    rows = latest_stock(log).join(demand, ["store_id", "product_id"], "left")
+    daily_units = F.greatest(F.coalesce("units", F.lit(0.0)), F.lit(0.0)) / DEMAND_DAYS
+    return rows.withColumn("daily_units", daily_units).select(
+        "store_id",
+        "product_id",
+        "stock_quantity",
+        "daily_units",
+        F.when(stock.isNotNull() & (F.col("daily_units") > 0), F.greatest(stock, F.lit(0.0)) / F.col("daily_units")).alias("days_left"),
+        F.when(stock.isNotNull(), F.greatest(need - stock, F.lit(0.0))).alias("order_quantity"),
+    )
+
+
+def products_bought_together(lines: DataFrame) -> DataFrame:
+    """Pairs of products in one basket: what a customer buys in one store on one day.
+
+    A basket holds each product once, so its pairs are bounded by the product range.
+    """
+    basket = ["customer_id", "store_id", "day"]
+    known = lines.dropna(subset=["customer_id", "store_id", "product_id"]).withColumn("day", F.to_date("ts"))
+    items = cut_lineage(known.select(*basket, "product_id").distinct())
+    sold = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("baskets"))
+    total = items.select(*basket).distinct().agg(F.count(F.lit(1)).alias("all_baskets"))
+    first = items.withColumnRenamed("product_id", "product_a")
+    second = items.withColumnRenamed("product_id", "product_b")
+    pairs = first.join(second, basket).where("product_a < product_b")
+    counted = pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("baskets"))
+    return (
+        counted.join(sold.toDF("product_a", "baskets_a"), "product_a")
+        .join(sold.toDF("product_b", "baskets_b"), "product_b")
+        .crossJoin(F.broadcast(total))
+        .select(
+            "product_a", "product_b", "baskets", "baskets_a", "baskets_b",
+            (F.col("baskets").cast("double") * F.col("all_baskets") / (F.col("baskets_a").cast("double") * F.col("baskets_b"))).alias("lift"),
+        )
+    )
+
+
 def stock_alerts_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return stock_alerts(Sources(spark, source_dir).stock_levels)
 
@@ -57,3 +106,12 @@ def payment_mix_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def store_day_heatmap_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return store_day_heatmap(valid_lines(Sources(spark, source_dir).pos_transactions))
+
+
+def replenishment_plan_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = Sources(spark, source_dir)
+    return replenishment_plan(src.stock_levels, canonical_load_rows(src.pos_transactions).where("is_valid"))
+
+
+def products_bought_together_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return products_bought_together(valid_lines(Sources(spark, source_dir).pos_transactions))

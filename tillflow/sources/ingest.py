@@ -74,6 +74,12 @@ def versions(spark: SparkSession, table_dir: str) -> list[str]:
     return [folder.rsplit("/version=", 1)[1] for folder in finished_folders(spark, f"{table_dir}/version=*")]
 
 
+def write_version(df: DataFrame, table_dir: str) -> None:
+    """Adds a version next to the earlier ones."""
+    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:8]
+    df.write.mode("errorifexists").parquet(f"{table_dir}/version={stamp}")
+
+
 def read_canonical(spark: SparkSession, target_dir: str, table: str) -> DataFrame:
     table_dir = f"{target_dir.rstrip('/')}/{table}"
     v = versions(spark, table_dir)
@@ -96,8 +102,7 @@ def bulk_ingest(spark: SparkSession, source_dir: str, target_dir: str, force: bo
             if rows == 0:
                 report.append((canonical, "failed", 0, 0))
                 continue
-            stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:8]
-            df.write.mode("errorifexists").parquet(f"{table_dir}/version={stamp}")
+            write_version(df, table_dir)
             report.append((canonical, "loaded", rows, len(df.columns)))
         except Exception:  # one failing table is reported and the others still load
             report.append((canonical, "failed", 0, 0))
