@@ -132,6 +132,15 @@ def daily_units(lines: DataFrame, target: str = "quantity") -> DataFrame:
     )
 
 
+def continued_units(lines: DataFrame) -> DataFrame:
+    """Daily units of every series up to the latest day of all, with 0 after a series' last line."""
+    daily = daily_units(lines)
+    last = daily.agg(F.max("day").alias("_last"))
+    ends = daily.groupBy(*SERIES).agg(F.max("day").alias("_end")).crossJoin(F.broadcast(last)).where("_end < _last")
+    days = F.explode(F.sequence(F.date_add("_end", 1), "_last")).alias("day")
+    return daily.unionByName(ends.select(*SERIES, days, F.lit(0.0).alias("units")))
+
+
 def sequence_windows(daily: DataFrame, length: int = 10) -> DataFrame:
     """Windows of the ``length`` preceding days' units with that day's units as label."""
     w = Window.partitionBy(*SERIES).orderBy("day").rowsBetween(-length, -1)
