@@ -22,6 +22,7 @@ from tillflow.operators import timeseries as TS
 from tillflow.operators.clean import valid_lines
 from tillflow.operators.series import daily_units, future_grid, sequence_windows, series_lines
 from tillflow.operators.split import chronological_split, training_rows
+from tillflow.plans.best_forecast import best_model_forecast
 from tillflow.plans.explore import dataset_profile
 from tillflow.plans.features import build_feature_matrix
 from tillflow.session import cut_lineage, new_run_dir
@@ -194,7 +195,8 @@ def tune_model(
     """Seeded random search on validation MSE; returns (best params, trials table).
 
     Models are fitted on train rows and scored on validation rows; a failed or
-    non-finite trial scores infinity.  With no successful trial the middle of
+    non-finite trial scores infinity, and so do trials that the time budget left
+    out, which say so in their status.  With no successful trial the middle of
     every range is used.
     """
     spark = split.sparkSession
@@ -207,7 +209,8 @@ def tune_model(
     start = time.monotonic()
     for i, params in enumerate(_trial_params(space, trials, seed) if space else []):
         if time.monotonic() - start > timeout_s:
-            break
+            rows.append((i, {k: str(v) for k, v in params.items()}, float("inf"), "not run: time budget spent"))
+            continue
         status, mse = "ok", float("inf")
         try:
             preds = M.fit_and_predict(kind, tuning, features, **params)
@@ -341,12 +344,13 @@ def write_artifacts(
 
 def run_metadata(lines: DataFrame, best_model: str, config: dict, run_time: dt.datetime = RUN_TIME) -> DataFrame:
     profile = dataset_profile(lines)
+    settings = F.lit(json.dumps(config, sort_keys=True))
     return profile.select(
         F.lit(run_time).cast("timestamp_ntz").alias("run_time"),
         F.lit(best_model).alias("best_model"),
         F.to_json(
             F.struct(
-                F.lit(json.dumps(config, sort_keys=True)).alias("config"),
+                F.from_json(settings, F.schema_of_json(settings)).alias("config"),
                 F.struct(*profile.columns).alias("profile"),
                 F.lit(best_model).alias("best_model"),
                 F.date_format(F.lit(run_time).cast("timestamp_ntz"), "yyyy-MM-dd'T'HH:mm:ss").alias("timestamp"),
@@ -454,11 +458,9 @@ def predictions_with_actuals_job(spark: SparkSession, source_dir: str) -> DataFr
 def _artifacts(spark: SparkSession, source_dir: str) -> DataFrame:
     src = Sources(spark, source_dir)
     matrix, feats, metrics, preds, importances = feature_run(src)
-    lines = valid_lines(src.pos_transactions)
-    split = calendar_split(lines)
-    future = future_forecast(lines, split, cut_lineage(forecast_confidence(simple_metrics(split))))
-    return write_artifacts(spark, new_run_dir(spark, "forecast"), matrix, feats, metrics, preds, importances,
-                           DEFAULT_MODELS, future)
+    run_dir = new_run_dir(spark, "forecast")
+    future = best_model_forecast(valid_lines(src.pos_transactions), f"{run_dir}/daily_units", RUN_TIME, DEFAULT_MODELS)
+    return write_artifacts(spark, run_dir, matrix, feats, metrics, preds, importances, DEFAULT_MODELS, future)
 
 
 def forecast_artifacts_job(spark: SparkSession, source_dir: str) -> DataFrame:
