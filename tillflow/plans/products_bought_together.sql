@@ -17,9 +17,11 @@ baskets AS (
   WHERE customer_id IS NOT NULL AND store_id IS NOT NULL AND product_id IS NOT NULL
   GROUP BY customer_id, store_id, CAST(ts AS DATE)
 ),
+total AS (SELECT count(*) AS n FROM baskets),
 sold AS (SELECT product, count(*) AS n FROM (SELECT unnest(products) AS product FROM baskets) GROUP BY 1)
 SELECT a.product AS product_a, b.product AS product_b, count(*) AS baskets, a.n AS baskets_a, b.n AS baskets_b,
-       count(*)::DOUBLE * (SELECT count(*) FROM baskets) / (a.n * b.n) AS lift
+       count(*)::DOUBLE * total.n / (a.n * b.n) AS lift
 FROM baskets JOIN sold a ON list_contains(products, a.product) JOIN sold b ON list_contains(products, b.product)
+CROSS JOIN total
 WHERE a.product < b.product
-GROUP BY ALL
+GROUP BY a.product, b.product, a.n, b.n, total.n
