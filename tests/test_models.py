@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillflow.operators import models as M
 from tillflow.operators import timeseries as TS
+from tillflow.plans.forecast import sequence_score
 
 
 def _split(spark, n=400, seed=0):
@@ -92,8 +93,39 @@ def test_arima_recovers_ar1():
     y = np.zeros(400)
     for i in range(1, 400):
         y[i] = 5 + 0.7 * (y[i - 1] - 5) + rng.normal(scale=0.5)
-    coef, *_ = TS.fit_arma(y, 1, 0)
-    assert abs(coef[1] - 0.7) < 0.08
+    assert abs(TS.LagRows(y).fit(1, 0).coef[1] - 0.7) < 0.08
+
+
+def _series(units):
+    days = pd.date_range("2024-01-01", periods=len(units)).date
+    return pd.DataFrame({"store_id": 1, "product_id": 1, "day": days, "units": np.asarray(units, float)})
+
+
+def test_arima_continues_lines_and_cycles():
+    for group in (TS.arima_group(4), TS.auto_arima_group(4)):
+        assert np.allclose(group(_series(range(40)))["forecast"], [40, 41, 42, 43])
+        assert np.allclose(group(_series([1, 2] * 10))["forecast"], [1, 2, 1, 2])
+        assert set(group(_series([3, 5]))["status"]) == {"too_short"} and set(group(_series([3, 5]))["forecast"]) == {4.0}
+    weekly = TS.auto_arima_group(7)(_series([5, 5, 5, 5, 5, 5, 20] * 20))
+    assert weekly["model"][0] == "auto_arima_s7" and np.allclose(weekly["forecast"], [5, 5, 5, 5, 5, 5, 20])
+
+
+def test_arima_orders_are_judged_on_days_they_did_not_learn_from():
+    rng = np.random.default_rng(8)
+    walk = np.cumsum(rng.normal(size=300)) + 50
+    rows = TS.LagRows(walk, held=60)
+    later = np.concatenate([walk[:-60], rng.normal(size=60)])
+    assert np.allclose(rows.fit(2, 1).coef, TS.LagRows(later, held=60).fit(2, 1).coef)
+
+
+def test_sequence_scores_invert_the_scaling_of_the_training_days(spark):
+    days = _daily(spark, [0, 10, 0, 10, 0, 10, 0, 10, 500, 500])
+
+    def last_scaled_value():
+        return lambda batch: batch.reshape(-1, 2)[:, 1]
+
+    found = sequence_score(days, last_scaled_value, length=2).orderBy("day").collect()
+    assert [r.predicted for r in found] == [104.0, 104.0, 10.0, 0.0, 10.0, 0.0, 10.0, 0.0, 10.0, 500.0]
 
 
 def test_trend_seasonal_recovers_weekly_signal():

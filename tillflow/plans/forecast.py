@@ -129,12 +129,15 @@ def sequence_score(
 ) -> DataFrame:
     """Scores every window in Arrow batches, inverts min-max scaling, aligns to days.
 
-    Days with no full window fall back to the series' non-negative mean.
+    The model knows units scaled by the range of its training days, the first
+    four fifths.  Days with no full window fall back to the series' non-negative mean.
     """
     from pyspark.ml.functions import predict_batch_udf
 
     make = make_predict_fn or moving_average_model(length)
-    bounds = daily.agg(F.min("units").alias("_lo"), F.max("units").alias("_hi"))
+    first, last = daily.agg(F.min("day"), F.max("day")).first()
+    learnt = F.lit(True) if last is None else F.col("day") <= F.lit(first + (last - first) * 4 // 5)
+    bounds = daily.where(learnt).agg(F.min("units").alias("_lo"), F.max("units").alias("_hi"))
     span = F.when(F.col("_hi") == F.col("_lo"), F.lit(None)).otherwise(F.col("_hi") - F.col("_lo"))
     wins = sequence_windows(daily, length).crossJoin(F.broadcast(bounds))
     scaled = wins.withColumn(
