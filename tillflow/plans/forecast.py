@@ -367,6 +367,11 @@ def _lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return valid_lines(Sources(spark, source_dir).pos_transactions)
 
 
+def kept_units(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The daily units, kept so that a lost fitting task does not build them again."""
+    return cut_lineage(daily_units(_lines(spark, source_dir)))
+
+
 def baseline_forecast_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return baseline_forecast(calendar_split(_lines(spark, source_dir)))
 
@@ -407,15 +412,15 @@ def stationarity_test_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def arima_forecast_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return TS.per_series_forecast(daily_units(_lines(spark, source_dir)), TS.arima_group(30))
+    return TS.per_series_forecast(kept_units(spark, source_dir), TS.arima_group(30))
 
 
 def auto_arima_forecast_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return TS.per_series_forecast(daily_units(_lines(spark, source_dir)), TS.auto_arima_group(30))
+    return TS.per_series_forecast(kept_units(spark, source_dir), TS.auto_arima_group(30))
 
 
 def trend_seasonal_forecast_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return TS.per_series_forecast(daily_units(_lines(spark, source_dir)), TS.trend_seasonal_group(30))
+    return TS.per_series_forecast(kept_units(spark, source_dir), TS.trend_seasonal_group(30))
 
 
 def sequence_score_job(spark: SparkSession, source_dir: str) -> DataFrame:
