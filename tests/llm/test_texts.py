@@ -76,8 +76,10 @@ def test_simhash_equals_the_definition():
         assert simhash_dedup.simhash(text) % 2**64 == slow_simhash(text)
 
 
-def test_near_links_connect_what_brute_force_connects(spark, monkeypatch):
-    monkeypatch.setattr(simhash_dedup, "TREE_ROWS", 40)
+@pytest.mark.parametrize("crowded", [10, 10**9])
+def test_near_links_connect_what_brute_force_connects(spark, monkeypatch, crowded):
+    monkeypatch.setattr(simhash_dedup, "TREE_ROWS", 40 if crowded > 10 else 5)
+    monkeypatch.setattr(simhash_dedup, "CROWDED_ROWS", crowded)
     rng = np.random.default_rng(2)
     prints = {int(x) for x in rng.integers(0, 2**62, 60)}
     for x in list(prints)[:6]:
@@ -94,6 +96,19 @@ def test_near_links_connect_what_brute_force_connects(spark, monkeypatch):
     assert {p: roots.get(p, p) for p in prints} == group
 
 
+def test_near_fingerprints_share_a_key(spark, monkeypatch):
+    monkeypatch.setattr(simhash_dedup, "CROWDED_ROWS", 0)
+    rng = np.random.default_rng(9)
+    for radius in (1, 2, 3):
+        first = rng.integers(-(2**63), 2**63 - 1, 200).tolist()
+        flips = [sum(1 << int(b) for b in rng.choice(64, radius, replace=False)) for _ in first]
+        second = [int(np.uint64((x ^ f) % 2**64).view(np.int64)) for x, f in zip(first, flips)]
+        keys = {}
+        for r in simhash_dedup.block_keys(spark.createDataFrame([(p,) for p in first + second], "print bigint"), radius).collect():
+            keys.setdefault(r.print, set()).add(r.key)
+        assert all(keys[a] & keys[b] for a, b in zip(first, second))
+
+
 def test_near_duplicates_keep_one_of_each_group(spark, docs):
     kept = simhash_dedup.drop_near_duplicates(docs)
     assert kept.columns == docs.columns

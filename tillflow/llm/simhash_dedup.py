@@ -2,7 +2,7 @@
 
 Two fingerprints that differ in at most three of 64 bits agree on at least one
 of four 16-bit blocks.  Fingerprints are therefore dealt out by every block's
-value, and each share becomes a BK-tree whose edges carry the number of bits in
+value, crowded values more finely, and each share becomes a BK-tree whose edges carry the number of bits in
 which child and parent differ.  A search follows only the edges that the radius
 allows.  No fingerprint passes through the driver.
 """
@@ -25,6 +25,8 @@ SEED = 42
 LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 SHARE_ROWS = 20_000
 TREE_ROWS = 4096
+#: From so many fingerprints on, finer keys cost less than searching one key's many trees.
+CROWDED_ROWS = 8 * TREE_ROWS
 
 
 def simhash(text: str, shingle: int = 3) -> int:
@@ -132,15 +134,38 @@ def share_links(radius: int, block: int = 1024):
     return links
 
 
+def block_keys(prints: DataFrame, radius: int) -> DataFrame:
+    """Rows (print, key) such that fingerprints within ``radius`` bits share a key.
+
+    A key is the value of one of ``radius + 1`` blocks.  Where very many
+    fingerprints have it, their other bits are parted into blocks in the same
+    way, since they too can differ in no more than ``radius`` places.
+    """
+    blocks, width = radius + 1, 64 // (radius + 1)
+    finer = (64 - width) // blocks
+
+    def turned(bits: int) -> Column:
+        return F.shiftrightunsigned("print", bits % 64).bitwiseOR(F.shiftleft("print", -bits % 64))
+
+    keys = (
+        F.struct((F.shiftrightunsigned("print", i * width).bitwiseAND((1 << width) - 1) * blocks + i).alias("key"), turned((i + 1) * width).alias("rest"))
+        for i in range(blocks)
+    )
+    dealt = prints.select("print", F.inline(F.array(*keys)))
+    crowded = dealt.groupBy("key").count().where(F.col("count") > CROWDED_ROWS).select("key", F.lit(True).alias("crowded"))
+    parts = (F.shiftrightunsigned("rest", j * finer).bitwiseAND((1 << finer) - 1) for j in range(blocks))
+    both = F.array(*(F.xxhash64("key", F.lit(j), part) for j, part in enumerate(parts)))
+    marked = dealt.join(stored(crowded, "simhash-crowded"), "key", "left")
+    return marked.select("print", F.explode(F.when(F.col("crowded"), both).otherwise(F.array("key"))).alias("key"))
+
+
 def near_links(prints: DataFrame, radius: int = 3) -> DataFrame:
     """Links (a, b) that connect distinct fingerprints (column print) within ``radius`` bits.
 
-    A block value that very many fingerprints have is searched as several
-    trees, each of bounded size, so no share outgrows a task.
+    A key that very many fingerprints have is searched as several trees, each
+    of bounded size, so no share outgrows a task.
     """
-    blocks, width = radius + 1, 64 // (radius + 1)
-    keys = F.array(*(F.shiftrightunsigned("print", i * width).bitwiseAND((1 << width) - 1) * blocks + i for i in range(blocks)))
-    dealt = prints.select("print", F.explode(keys).alias("key"))
+    dealt = block_keys(prints, radius)
     often = stored(dealt.groupBy("key").count().where(F.col("count") > TREE_ROWS), "simhash-frequent")
     trees = F.coalesce(F.ceil(F.col("count") / TREE_ROWS), F.lit(1)).cast("int")
     own = F.pmod(F.xxhash64("print"), F.col("trees")).cast("int")
@@ -149,7 +174,7 @@ def near_links(prints: DataFrame, radius: int = 3) -> DataFrame:
         .select("print", "key", trees.alias("trees"))
         .select("print", "key", own.alias("at"), F.explode(F.sequence(own, F.col("trees") - 1)).alias("part"))
     )
-    shares = max(1, prints.count() * blocks // SHARE_ROWS)
+    shares = max(1, dealt.count() // SHARE_ROWS)
     alone = F.col("part") + F.col("at") > 0
     share = F.when(alone, F.xxhash64("key", "part")).otherwise(F.pmod(F.xxhash64("key"), F.lit(shares)))
     rows = asked.select("print", F.xxhash64("key", "part").alias("tree"), (F.col("at") == F.col("part")).alias("own"), share.alias("share"))
