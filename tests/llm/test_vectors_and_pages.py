@@ -59,6 +59,21 @@ def test_page_text_without_its_surroundings(spark):
     assert found[:3] == [expected, "", ""]
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<html><head><title>T</title><meta charset=utf-8><style>p {}</style><body><p>Some text.</p>",
+        "<head><noscript><img src=x></noscript><title>T</title><p>Some text.</p>",
+        "<head><title>T</title>Some text.",
+        "<p><svg/>Some <svg><path/><title>T</title></svg>text.</p>",
+        "<p>Some <math><semantics><mi>text</mi><annotation>T</annotation></semantics></math>.</p>",
+        "<p>Some <math><mi>text</mi><annotation/><annotation>T</math>.</p>",
+    ],
+)
+def test_hidden_elements_end_where_browsers_end_them(page):
+    assert [t for t in html_text.Page(page).texts if t] == ["Some text."]
+
+
 def test_a_kept_block_has_kept_ancestors():
     logits = np.array([-1.0, -3.0, 5.0, 2.0, -1.0])
     assert html_text.decode([0, 0, 1, 0, 3], logits).tolist() == [True, True, True, True, False]

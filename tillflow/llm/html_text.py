@@ -21,8 +21,11 @@ from tillflow.llm.boosted_trees import BoostedTrees, boost
 from tillflow.llm.page_layouts import ARTICLE_MARK, layouts
 from tillflow.llm.tables import table, text_slices
 
-#: Elements that never show text.
-HIDDEN = frozenset("head title script style noscript template iframe object svg math canvas audio video".split())
+#: Second renderings of a formula, which browsers don't show.
+ANNOTATIONS = frozenset(("annotation", "annotation-xml"))
+#: Elements that never show text.  A head is none of them: it ends, with or without
+#: an end tag, at the first thing that shows, and all it can hold is hidden by itself.
+HIDDEN = ANNOTATIONS | frozenset("title script style noscript noframes template iframe object svg canvas audio video".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that start and end a block of text, by kind.
 BLOCKS = {
@@ -114,11 +117,15 @@ class Page(HTMLParser):
             self.open.append(self.add(tag, tuple(h for w in words.split() for h in HINT.get(w, ()))))
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
-        self.handle_starttag(tag, attrs)
+        """Only drawings and formulas know empty elements; elsewhere the slash means nothing."""
+        if tag != "svg" and tag not in ANNOTATIONS:
+            self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
         if self.hidden:
-            if tag in self.hidden:
+            if tag == "math" and self.hidden[0] in ANNOTATIONS:
+                self.hidden.clear()
+            elif tag in self.hidden:
                 del self.hidden[self.hidden.index(tag) :]
         elif tag == "a":
             self.links = max(0, self.links - 1)
