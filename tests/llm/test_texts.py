@@ -117,6 +117,13 @@ def test_near_duplicates_keep_one_of_each_group(spark, docs):
     assert simhash_dedup.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_near_duplicates_are_dropped_by_row(spark):
+    one, two, three = ("".join(f"{word}{i} " for i in range(40)) for word in ("red", "green", "blue"))
+    rows = [(5, one), (5, one), (1, two), (5, two), (None, two), (None, three), (None, three), (7, None), (7, None)]
+    kept = simhash_dedup.drop_near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(5, one), (1, two), (None, three), (7, None)], key=str)
+
+
 def test_mix_comes_near_its_targets(spark):
     rows = [(i, "w " * (1 + i % 7), f"s{i % 4}" if i % 5 else None) for i in range(3000)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")

@@ -206,6 +206,13 @@ def find_near_duplicates(spark: SparkSession, source: str) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """One document of each component, the one with the smallest id; rows without an id stay."""
-    later = near_duplicates(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(stored(later, "simhash-dropped"), "doc_id", "left_anti").select(*docs.columns)
+    """One row of each component, the one with the smallest id; rows without an id come last.
+
+    Ids may repeat, so every row gets a key of its own, which is written down
+    because it could differ when computed again.
+    """
+    rows = stored(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "simhash-rows")
+    place = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), F.col("doc.doc_id").alias("id"), "row")
+    found = near_duplicates(rows.select(place.alias("doc_id"), F.col("doc.text").alias("text")))
+    later = found.where("doc_id.row <> component_id.row").select("doc_id.row")
+    return rows.join(stored(later, "simhash-dropped"), "row", "left_anti").select("doc.*")
