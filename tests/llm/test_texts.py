@@ -177,6 +177,12 @@ def test_languages_are_recognised_on_held_out_texts():
     assert np.mean([model.languages[i] == x for i, x in zip(found, langs)]) > 0.95
 
 
+def test_rare_languages_are_learned(spark):
+    rows = [(i, f"common words {i}", "common") for i in range(3000)] + [(None, f"rare {i}", f"rare{i}") for i in range(5)]
+    model = language_id.fit(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"), sample_rows=60)
+    assert model.languages == ["common", *(f"rare{i}" for i in range(5))]
+
+
 def test_language_of_odd_texts(docs):
     model = language_id.train(["aaa bbb", "ccc ddd"], ["x", "y"], steps=2)
     rows = docs.select("text", language_id.predict(model, F.col("text")).alias("p")).collect()

@@ -16,10 +16,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.llm import gru
-from tillflow.llm.tables import hash_sample, held_out, table, text_slices, training_fold
+from tillflow.llm.tables import held_out, stored, table, text_slices, training_fold
 
 BLOCK = 128
 BATCH = 1024
+#: So many rows of a language are learned from at least, if it has them.
+LEAST_ROWS = 50
 UNDETERMINED = "und"
 
 
@@ -113,8 +115,21 @@ def probabilities(model: LanguageModel, texts: list[str]) -> np.ndarray:
     return sums / np.maximum(sums.sum(axis=1, keepdims=True), 1e-9)
 
 
+def evenly(rows: DataFrame, wanted: int) -> DataFrame:
+    """About ``wanted`` of the rows (k, t, l), as many of each language l; every row if there are no more.
+
+    A rare language keeps all its rows, so none is missing from the sample.
+    """
+    sizes = stored(rows.groupBy("l").count(), "language-sizes")
+    languages, total = sizes.agg(F.count("l"), F.sum("count")).first()
+    if (total or 0) <= wanted:
+        return rows
+    place = F.pmod(F.xxhash64("k", "t", F.lit("sample")), F.lit(2**53)) / F.lit(float(2**53))
+    return rows.join(F.broadcast(sizes), "l").where(place * F.col("count") < max(LEAST_ROWS, wanted // languages))
+
+
 def fit(docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id", sample_rows: int = 4000, excerpt: int = 2000) -> LanguageModel:
-    """Trains on about ``sample_rows`` labelled rows, an excerpt of ``excerpt`` characters from each.
+    """Trains on about ``sample_rows`` labelled rows, evenly over languages, an excerpt of ``excerpt`` characters from each.
 
     Both bounds only limit what the model learns from; scoring reads whole texts.
     Rows with a null text or label teach nothing.
@@ -122,7 +137,7 @@ def fit(docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc
     rows = docs.select(F.col(key).alias("k"), F.col(text).alias("t"), F.col(lang).alias("l")).where(
         "length(t) > 0 and l is not null"
     )
-    picked = hash_sample(rows, "k", sample_rows)
+    picked = evenly(rows, sample_rows)
     start = F.pmod(F.xxhash64("k"), F.greatest(F.length("t") - excerpt, F.lit(1))).cast("int") + 1
     got = picked.select("k", F.substring("t", start, F.lit(excerpt)).alias("t"), "l").orderBy("k", "t", "l").collect()
     return train([r.t for r in got], [r.l for r in got])
