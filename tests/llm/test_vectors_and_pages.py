@@ -40,6 +40,24 @@ def test_nearest_neighbours_are_mostly_found(vectors):
     assert len(found & true) >= 0.9 * len(true)
 
 
+def test_repeated_ids_take_no_other_neighbours_place(spark):
+    rng = np.random.default_rng(8)
+    held = {i: rng.integers(-5, 6, 8).astype(float).tolist() for i in range(1200)}
+    rows = [(i, v) for i, v in held.items() for _ in range(30 if i % 10 == 0 else 1)]
+    rows += [(i, rng.integers(-5, 6, 8).astype(float).tolist()) for i in range(0, 1200, 7)]
+    frame = spark.createDataFrame(rows, "id bigint, v array<double>")
+    ids, vectors = np.array([r[0] for r in rows]), np.array([r[1] for r in rows])
+    true = []
+    for query in range(0, 1200, 50):
+        scores = (vectors[ids == query] @ vectors.T).max(axis=0)
+        best = {int(i): scores[ids == i].max() for i in np.unique(ids) if i != query}
+        order = sorted(best, key=lambda i: (-best[i], i))[:5]
+        true += [(query, n + 1, i, best[i]) for n, i in enumerate(order)]
+    assert sorted(map(tuple, exact_search.top_products(frame, F.col("id") % 50 == 0, 5).collect())) == true
+    found = {(r.query_id, r.vec_id) for r in ann_search.nearest(frame, F.col("id") % 50 == 0, 5).collect()}
+    assert len(found) == len(true) and len(found & {(q, i) for q, _, i, _ in true}) >= 0.9 * len(true)
+
+
 def test_searches_of_an_empty_table(vectors):
     empty = usable(vectors.limit(0), "vec_id", "embedding")
     assert exact_search.top_products(empty, F.lit(True), 5).count() == 0

@@ -118,7 +118,8 @@ def nearest(vectors: DataFrame, queries: Column, k: int) -> DataFrame:
     if not rows:
         return ranked(vectors.sparkSession.createDataFrame([], "query_id bigint, ids array<bigint>, scores array<double>"), k, "double")
     longest = vectors.agg(F.max(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x))).first()[0]
-    sample = [r.v for r in hash_sample(vectors, "id", SAMPLE_ROWS).orderBy("id").collect()] or [vectors.first().v]
+    single = hash_sample(vectors, "id", SAMPLE_ROWS).groupBy("id").agg(F.min("v").alias("v"))
+    sample = [r.v for r in single.orderBy("id").collect()] or [vectors.first().v]
     size = share_rows(rows)
     index = ListIndex(np.array(sample), longest, min(MOST_LISTS, max(1, rows // size)), k)
 

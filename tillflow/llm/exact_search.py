@@ -116,8 +116,8 @@ def top_products(vectors: DataFrame, queries: Column, k: int) -> DataFrame:
     """The k largest inner products of every query row with all other rows, found exactly.
 
     ``vectors`` has id and v, ``queries`` says which rows are queries.  Ties go
-    to smaller ids; repeated ids are candidates for each other's queries, but not
-    for their own.  Without two usable vectors there are no rows.
+    to smaller ids.  An id that several rows have is one result, with its best
+    product, and never its own.  Without two usable vectors there are no rows.
     """
     vectors = stored(vectors, "tree-vectors")
     rows = vectors.count()
@@ -146,8 +146,9 @@ def top_products(vectors: DataFrame, queries: Column, k: int) -> DataFrame:
     home = asked.withColumn("part", F.explode(parts("q", F.lit(float("-inf")))))
     first = search(shares, home.withColumn("reach", F.lit(float("inf"))), scan, "tree-nearest")
     length = F.aggregate("q", F.lit(0.0), lambda s, x: s + x * x) + F.lit(root.longest)
-    best_so_far = F.sort_array(F.flatten(F.collect_list("scores")), asc=False)
-    worst = first.groupBy("query_id").agg(F.get(best_so_far, F.lit(k - 1)).alias("worst"))
+    single = first.select("query_id", F.inline(F.arrays_zip("ids", "scores"))).groupBy("query_id", "ids").agg(F.max("scores").alias("score"))
+    best_so_far = F.sort_array(F.collect_list("score"), asc=False)
+    worst = single.groupBy("query_id").agg(F.get(best_so_far, F.lit(k - 1)).alias("worst"))
     reach = F.coalesce(F.sqrt(F.greatest(length - 2 * F.col("worst"), F.lit(0.0))), F.lit(float("inf")))
     reached = asked.join(worst, "query_id", "left").select("query_id", "q", reach.alias("reach"))
     others = reached.withColumn("part", F.explode(parts("q", "reach")))

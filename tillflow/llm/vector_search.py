@@ -49,11 +49,17 @@ def lifted(vectors: np.ndarray, longest: float) -> np.ndarray:
 
 
 def best(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
-    """Positions of the k highest scores, ties to smaller ids."""
-    if len(scores) > 4 * k:
-        near = np.flatnonzero(scores >= np.partition(scores, len(scores) - k)[len(scores) - k])
-        return near[np.lexsort((ids[near], -scores[near]))[:k]]
-    return np.lexsort((ids, -scores))[:k]
+    """Positions of the k ids with the highest scores, ties to smaller ids; a repeated id counts once."""
+    taken = k
+    while True:
+        near = np.arange(len(scores))
+        if len(scores) > 4 * taken:
+            near = np.flatnonzero(scores >= np.partition(scores, len(scores) - taken)[len(scores) - taken])
+        near = near[np.lexsort((ids[near], -scores[near]))]
+        first = np.sort(np.unique(ids[near], return_index=True)[1])[:k]
+        if len(first) == k or len(near) == len(scores):
+            return near[first]
+        taken *= 4
 
 
 def search(shares: DataFrame, visits: DataFrame, scan: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame], name: str) -> DataFrame:
@@ -90,7 +96,7 @@ def in_pieces(rows: DataFrame, counts: dict[int, int], size: int) -> DataFrame:
 
 
 def ranked(found: DataFrame, k: int, score_type: str) -> DataFrame:
-    """The k best of what all shares found: (query_id, rank, vec_id, score)."""
+    """The k best ids of what all shares found, each with its best score: (query_id, rank, vec_id, score)."""
     groups = max(1, found.count() // 20_000)
 
     def merge(own: pd.DataFrame) -> pd.DataFrame:
@@ -98,11 +104,13 @@ def ranked(found: DataFrame, k: int, score_type: str) -> DataFrame:
         query = np.repeat(own["query_id"].to_numpy(), sizes)
         ids = np.concatenate(own["ids"].to_numpy()).astype(np.int64)
         scores = np.concatenate(own["scores"].to_numpy())
-        order = np.lexsort((ids, -scores, query))
+        order = np.lexsort((-scores, ids, query))
         query, ids, scores = query[order], ids[order], scores[order]
         again = np.zeros(len(ids), bool)
         again[1:] = (query[1:] == query[:-1]) & (ids[1:] == ids[:-1])
         query, ids, scores = query[~again], ids[~again], scores[~again]
+        order = np.lexsort((ids, -scores, query))
+        query, ids, scores = query[order], ids[order], scores[order]
         first = np.flatnonzero(np.append(True, query[1:] != query[:-1]))
         rank = np.arange(len(query)) - np.repeat(first, np.diff(np.append(first, len(query)))) + 1
         top = rank <= k
