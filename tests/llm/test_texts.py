@@ -60,8 +60,10 @@ def test_license_blocks_equal_brute_force():
     templates = license_scan.Templates({}, {notice: "n"}, {b"alpha": 9, b"zeta": 1})
     for _ in range(200):
         words = rng.choice([*notice.split(), "x", "y"], 12).tolist()
-        hit = any(len(set(words[i : i + 6]) & set(notice.split())) >= 5 for i in range(7))
-        assert bool(templates.find([w.encode() for w in words])) == hit
+        hits = [i for i in range(7) if len(set(words[i : i + 6]) & set(notice.split())) >= 5]
+        assert [f[2] for f in templates.find([w.encode() for w in words])] == hits
+    twice = templates.find(license_scan.words_of(f"{notice} {notice}"))
+    assert {0, 6} <= {f[2] for f in twice if f[4] == 1}
 
 
 def slow_simhash(text):

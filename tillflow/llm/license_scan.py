@@ -115,10 +115,7 @@ class Templates:
                 bit[word] = np.uint64(1) << np.uint64(rank)
             share = np.bitwise_count(np.bitwise_or.reduce(bit[blocks], axis=1)) / len(template.ranks)
             enough = share >= template.needed / len(template.ranks)
-            runs = np.split(np.flatnonzero(enough), np.flatnonzero(np.diff(part[enough]) > width) + 1)
-            for run in runs if enough.any() else ():
-                best = run[share[run].argmax()]
-                out.append((template.label, False, int(part[best]), width, float(share[best])))
+            out += [(template.label, False, int(s), width, float(c)) for s, c in zip(part[enough], share[enough])]
         return out
 
 
