@@ -58,6 +58,16 @@ def test_repeated_ids_take_no_other_neighbours_place(spark):
     assert len(found) == len(true) and len(found & {(q, i) for q, _, i, _ in true}) >= 0.9 * len(true)
 
 
+def test_a_query_reads_all_lists_within_the_ratio():
+    sample = np.random.default_rng(10).normal(size=(3000, 6))
+    index = ann_search.ListIndex(sample, (sample**2).sum(axis=1).max(), 400, 5)
+    index.ratio = 1.5
+    for query in sample[:5] / 10:
+        apart = np.sqrt(((index.centroids - np.append(query, 0)) ** 2).sum(axis=1))
+        within = set(np.flatnonzero(apart <= 1.5 * apart.min()).tolist())
+        assert len(within) > ann_search.BEAM and len(within & set(index.visits(query).tolist())) >= 0.98 * len(within)
+
+
 def test_searches_of_an_empty_table(vectors):
     empty = usable(vectors.limit(0), "vec_id", "embedding")
     assert exact_search.top_products(empty, F.lit(True), 5).count() == 0

@@ -47,7 +47,7 @@ class ListIndex:
         return [n[f <= BOUNDARY * f[0]] for n, f in zip(near, far)]
 
     def nearest_lists(self, query: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Up to BEAM lists near a query and their distances, by best-first search in the graph."""
+        """All lists found within the ratio, the BEAM nearest at least, and their distances, by best-first search in the graph."""
 
         def away(which: np.ndarray) -> list[float]:
             return np.sqrt(((self.centroids[which] - query) ** 2).sum(axis=1)).tolist()
@@ -60,17 +60,20 @@ class ListIndex:
         heapq.heapify(ahead)
         kept = [(-d, i) for d, i in ahead]
         heapq.heapify(kept)
+        found = sorted(ahead)
+        closest = found[0][0]
         while ahead:
             d, at = heapq.heappop(ahead)
-            if len(kept) >= BEAM and d > -kept[0][0]:
+            if len(kept) >= BEAM and d > max(-kept[0][0], self.ratio * closest):
                 break
             fresh = self.links[at][~seen[self.links[at]]]
             seen[fresh] = True
             for d, i in zip(away(fresh), fresh.tolist()):
-                if len(kept) < BEAM or d < -kept[0][0]:
-                    heapq.heappush(ahead, (d, i))
-                    (heapq.heappush if len(kept) < BEAM else heapq.heappushpop)(kept, (-d, i))
-        found = sorted((-d, i) for d, i in kept)
+                closest = min(closest, d)
+                found.append((d, i))
+                heapq.heappush(ahead, (d, i))
+                (heapq.heappush if len(kept) < BEAM else heapq.heappushpop)(kept, (-d, i))
+        found.sort()
         return np.array([i for _, i in found]), np.array([d for d, _ in found])
 
     def visits(self, query: np.ndarray) -> np.ndarray:
