@@ -28,21 +28,26 @@ from tillflow.llm.tables import stored, table, text_slices
 CAPACITY = 2048
 PARTITION_PIECES = 50_000
 PIECES = "array<struct<piece: int, start: bigint, length: bigint, ids_crc32: bigint>>"
+#: The vocabulary's special token.
+END_MARK = "<|endoftext|>"
 #: How byte-level BPE with this vocabulary parts a text before merging.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
 @lru_cache(maxsize=2)
 def encoder(ranks_file: str) -> tiktoken.Encoding:
-    """The tokenizer of a rank file, loaded once per Python process."""
+    """The tokenizer of a rank file, loaded once per Python process; the end mark takes the first free id."""
     with open(ranks_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={END_MARK: len(ranks)})
 
 
 def token_ids(bpe: tiktoken.Encoding, text: str) -> bytes:
-    """Ids of a whole text and the closing id 0, as little-endian unsigned 32-bit numbers."""
-    ids = array("I", bpe.encode_ordinary(text))
+    """Ids of a whole text and the closing id 0, as little-endian unsigned 32-bit numbers.
+
+    An end mark within the text is one token, as in the ``tokenizers`` library.
+    """
+    ids = array("I", bpe.encode(text, allowed_special="all"))
     ids.append(0)
     if sys.byteorder == "big":
         ids.byteswap()
