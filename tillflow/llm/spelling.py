@@ -26,10 +26,10 @@ MIN_COUNT = 2
 #: How many times as frequent as its variant a form must be.
 FACTOR = 10
 #: Words that one index is built over, and words that may share a half before it is parted further.
-SHARE_WORDS = 20_000
+SHARE_WORDS = 6_000
 CROWDED_WORDS = 20_000
 #: Distinct words that a task counts before it hands them on.
-HELD_WORDS = 500_000
+HELD_WORDS = 100_000
 LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 
 

@@ -31,8 +31,8 @@ SHARE_PAIRS = 200_000
 VECTOR_ROWS = 1_000_000
 FAN_IN = 16
 #: Tokens that are aligned at once, and pairs that a task counts before it hands them on.
-SLICE_TOKENS = 1_000_000
-HELD_PAIRS = 1_000_000
+SLICE_TOKENS = 200_000
+HELD_PAIRS = 500_000
 DIGEST = "n_a bigint, n_b bigint, n_groups bigint, n_links bigint, n_best bigint, count_sum bigint, groups_sha256 string"
 
 
