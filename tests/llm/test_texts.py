@@ -149,7 +149,6 @@ def test_mix_of_odd_and_empty_tables(docs):
 
 def test_packing_places_every_token_once(spark, docs):
     public = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
-    public.encode_special_tokens = True
     pieces = packing.document_pieces(docs, tokenizer_file("byte_bpe_50k.tiktoken"))
     packed = packing.pack(pieces, partition_pieces=8).toPandas()
     for doc_id, own in packed.groupby("doc_id"):

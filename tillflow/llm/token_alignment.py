@@ -114,7 +114,7 @@ class Alignment:
         last_a, last_b = self.at_a[self.closes], self.at_b[self.closes]
         signs_a, signs_b = np.zeros(len(self.a), np.int64), np.zeros(len(self.b), np.int64)
         signs_a[last_a], signs_b[last_b] = 1, 2
-        before_b = np.repeat(np.concatenate([[0], last_b[:-1] + 1]), np.diff(last_a, prepend=-1))
+        before_b = np.repeat(np.concatenate([[0], last_b + 1])[:-1], np.diff(last_a, prepend=-1))
         before_a = np.repeat(last_a + 1, np.diff(last_b, prepend=-1))
         text = np.empty((len(self.a) + len(self.b), digits.shape[2]), np.uint8)
         text[np.arange(len(self.a)) + before_b] = digits[signs_a, self.a]
