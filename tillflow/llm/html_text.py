@@ -9,6 +9,8 @@ page layouts that are composed with known article text.
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -51,7 +53,7 @@ HINTS = {
     "header": "header masthead topbar banner logo branding",
     "footer": "footer copyright legal colophon bottom",
     "aside": "sidebar aside widget rail related recommended more share social sharing tags",
-    "notice": "notice cookie cookies consent gdpr alert popup modal overlay newsletter subscribe promo paywall message",
+    "notice": "notice cookie cookies consent gdpr alert popup modal overlay newsletter subscribe promo paywall",
     "advert": "ad ads advert advertisement adsense sponsor sponsored sponsors banner dfp",
     "comment": "comment comments reply replies discussion respond disqus",
     "form": "form search login signup signin register contact",
@@ -60,6 +62,8 @@ HINT = {word: [k for k, words in enumerate(HINTS.values()) if word in words.spli
 #: Start tags that end an open element of these kinds, up to the elements in SCOPES.
 ENDS = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
 SCOPES = frozenset("ul ol dl menu table select html body".split())
+#: Where a tag begins; after the last ``>`` of a page it never ends and shows nothing.
+TAG_START = re.compile("<(?=[A-Za-z/!?])")
 
 
 class Page(HTMLParser):
@@ -69,7 +73,9 @@ class Page(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.parents, self.tags, self.hints, self.texts, self.linked = [0], ["html"], [()], [""], [0]
         self.open, self.hidden, self.links, self.run, self.run_linked = [0], [], 0, [], 0
-        self.feed(html)
+        self.open_tags: Counter[str] = Counter()
+        last = html.rfind(">") + 1
+        self.feed(html[:last] + TAG_START.split(html[last:], maxsplit=1)[0])
         self.close()
         self.flush()
 
@@ -88,9 +94,12 @@ class Page(HTMLParser):
             self.run, self.run_linked = [], 0
 
     def end_open(self, tags: tuple[str, ...], scopes: frozenset) -> None:
+        if not any(map(self.open_tags.__getitem__, tags)):
+            return
         for depth in range(len(self.open) - 1, 0, -1):
             tag = self.tags[self.open[depth]]
             if tag in tags:
+                self.open_tags.subtract(self.tags[i] for i in self.open[depth:])
                 del self.open[depth:]
                 return
             if tag in scopes:
@@ -113,6 +122,7 @@ class Page(HTMLParser):
                 self.end_open(("p",), SCOPES | {"td", "th", "button"})
             if tag in ENDS:
                 self.end_open(ENDS[tag], SCOPES)
+            self.open_tags[tag] += 1
             words = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower().replace("-", " ").replace("_", " ")
             self.open.append(self.add(tag, tuple(h for w in words.split() for h in HINT.get(w, ()))))
 

@@ -21,6 +21,8 @@ OTHER_PARTS = {
     "comments": (("section", "div", "ul"), ("comments", "comment-list", "discussion", "replies")),
     "share": (("div", "ul"), ("share", "social", "tags", "related")),
 }
+#: Class names of article paragraphs that sound like other parts.
+MISLEADING_NAMES = "message notice alert promo related-story search-result tags-intro header-note".split()
 PLAIN_ELEMENTS = frozenset("div section ul p".split())
 
 
@@ -67,7 +69,9 @@ def _article(draw: random.Random) -> str:
     parts = [f"<h1>{text(1, 16)}</h1>"] if draw.random() < 0.85 else []
     for _ in range(draw.choice([0, 1, 2, 4, 8, 16, 30])):
         kind = draw.random()
-        if kind < 0.75:
+        if kind < 0.02:
+            parts.append(f'<p class="{draw.choice(MISLEADING_NAMES)}">{text(35, 90)}</p>')
+        elif kind < 0.75:
             parts.append(f"<p>{text(1, draw.choice([3, 20, 90]))}</p>")
         elif kind < 0.82:
             parts.append(f"<p><b>{text(3, 60)}<br>")
@@ -81,6 +85,10 @@ def _article(draw: random.Random) -> str:
             parts.append(f'<p>{text(2, 9)} <a href="/y">{_words(draw, 1, 4)}</a> {_words(draw, 1, 9)}</p>')
         else:
             parts.append(f"<table><tr><td>{text(1, 4)}</td><td>{text(1, 4)}</td></tr></table>")
+    if draw.random() < 0.12:
+        tag = draw.choice(["ul", "ol"])
+        sources = "".join(f'<li><a href="/z">{text(5, 16)}</a></li>' for _ in range(draw.randint(1, 12)))
+        parts.append(f"<h2>{text(1, 3)}</h2><{tag}>{sources}</{tag}>")
     if not parts:
         parts = [f"<p>{text(1, 40)}</p>"]
     for part in ("advert", "share", "notice", "form", "sidebar"):
