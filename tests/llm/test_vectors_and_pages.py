@@ -1,10 +1,12 @@
 """Vector searches against brute force, and page text on made-up pages."""
 
+import time
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tillflow.llm import ann_search, exact_search, html_text
+from tillflow.llm import ann_search, exact_search, html_text, vector_search
 from tillflow.llm.vector_search import usable
 
 
@@ -106,3 +108,34 @@ def test_a_kept_block_has_kept_ancestors():
     logits = np.array([-1.0, -3.0, 5.0, 2.0, -1.0])
     assert html_text.decode([0, 0, 1, 0, 3], logits).tolist() == [True, True, True, True, False]
     assert not html_text.decode([0, 0, 1, 0], np.array([-1.0, -9.0, 5.0, -2.0])).any()
+
+
+def test_linked_references_and_oddly_named_paragraphs_are_kept():
+    prose = "The river rose in spring, and the mill stood under water for a week. " * 3
+    sources = "".join(f'<li><a href="/r{i}">A long history of the river and its mills, volume {i}</a></li>' for i in range(8))
+    page = (
+        f"<html><body><nav class=menu><ul><li><a href=/>Home</a></li><li><a href=/n>News</a></li></ul></nav><article><h1>The mill</h1><p>{prose}</p>"
+        f"<p class='message'>{prose}At last it dried.</p><h2>References</h2><ol>{sources}</ol></article><footer>All rights reserved</footer></body></html>"
+    )
+    (text,) = html_text.extract(html_text.train(), [page])
+    assert text.count("volume") == 8 and "At last it dried." in text
+    assert "Home" not in text and "rights" not in text
+
+
+def test_broken_pages_are_read_in_linear_time():
+    started = time.process_time()
+    for page in ("<div>" * 50_000, "<a " * 100_000, "<div>" * 30_000 + "</section>" * 30_000):
+        assert html_text.Page(page).texts.count("") == len(html_text.Page(page).texts)
+    assert html_text.Page("a < b <a href").texts[-1] == "a < b"
+    assert time.process_time() - started < 20
+
+
+def test_shares_are_copied_by_their_own_queries_only(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "QUERY_BLOCK", 5)
+    for parts in (10, 20):
+        shares = spark.range(parts * 10).select("id", (F.col("id") % parts).cast("int").alias("part"), F.lit(0).alias("piece"))
+        visits = spark.range(parts * 4).select(F.col("id").alias("query_id"), (F.col("id") % parts).cast("int").alias("part"))
+        left, right = vector_search.dealt(shares, visits.where("part > 0"))
+        assert (left.count(), right.count()) == ((parts - 1) * 10, (parts - 1) * 4)
+    crowded = vector_search.dealt(shares, visits.withColumn("part", F.lit(3)))
+    assert (crowded[0].count(), crowded[1].count()) == (10 * 16, 80)

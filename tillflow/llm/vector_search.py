@@ -62,6 +62,24 @@ def best(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
         taken *= 4
 
 
+def dealt(shares: DataFrame, visits: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Share rows and visits with the piece and block in which they meet.
+
+    A part is copied once for every QUERY_BLOCK queries that visit it, and not at
+    all without any, so the rows sent grow with the visits and not with their square.
+    """
+    pieces = shares.groupBy("part").agg((F.max("piece") + 1).alias("pieces"))
+    blocks = visits.groupBy("part").agg(F.ceil(F.count("*") / QUERY_BLOCK).cast("int").alias("blocks"))
+    met = F.broadcast(stored(pieces.join(blocks, "part"), "search-blocks"))
+    left = shares.join(met, "part").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    right = (
+        visits.join(met, "part")
+        .withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
+        .withColumn("block", F.pmod(F.xxhash64("query_id"), "blocks").cast("int"))
+    )
+    return tuple(side.drop("pieces", "blocks") for side in (left, right))
+
+
 def search(shares: DataFrame, visits: DataFrame, scan: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame], name: str) -> DataFrame:
     """Runs ``scan(share, queries)`` for every share that queries visit.
 
@@ -69,16 +87,7 @@ def search(shares: DataFrame, visits: DataFrame, scan: Callable[[pd.DataFrame, p
     scan needs.  Large parts are cut into pieces and many queries into blocks,
     so neither side of a task grows with the data.
     """
-    pieces = shares.groupBy("part").agg((F.max("piece") + 1).alias("pieces"))
-    blocks = max(1, visits.select("query_id").distinct().count() // QUERY_BLOCK)
-    block = F.pmod(F.xxhash64("query_id"), F.lit(blocks)).cast("int")
-    left = shares.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    right = (
-        visits.join(F.broadcast(pieces), "part")
-        .withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
-        .withColumn("block", block)
-        .drop("pieces")
-    )
+    left, right = dealt(shares, visits)
     keys = ["part", "piece", "block"]
 
     def scanned(share: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
