@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from tillflow.operators import features as fx
 from tillflow.operators.clean import valid_lines
 from tillflow.operators.enrich import enrich
+from tillflow.operators.labels import left_join_nullsafe_skew
 from tillflow.operators.series import (
+    SEQUENCE_FEATURES,
     daily_units,
     future_grid,
     future_lags,
@@ -49,44 +51,65 @@ def one_per_key(df: DataFrame, key: str) -> DataFrame:
     return df.groupBy(key).agg(F.min(F.struct(*rest)).alias("row")).select(key, "row.*")
 
 
-def build_feature_matrix(src: Sources, scale: bool = True) -> DataFrame:
+IDENTITY = ("transaction_id", "ts", "store_id", "product_id", "position", "part", "y")
+
+
+def future_rows(lines: DataFrame, train: DataFrame, periods: int) -> DataFrame:
+    """A row of part ``future`` for every coming day of every series, at the usual hour of sale, with its lags.
+
+    Such a row has no customer yet.  Positions below zero keep it apart from the sale lines.
+    """
+    hour = train.agg(F.coalesce(F.median(F.hour("ts")).cast("int"), F.lit(0)).alias("_hour"))
+    return future_lags(lines, periods).crossJoin(F.broadcast(hour)).select(
+        "store_id",
+        "product_id",
+        (F.col("date") + F.make_dt_interval(hours="_hour")).alias("ts"),
+        F.lit("future").alias("part"),
+        (-1 - F.monotonically_increasing_id()).alias("position"),
+        *SEQUENCE_FEATURES,
+    )
+
+
+def build_feature_matrix(src: Sources, scale: bool = True, periods: int = 0) -> DataFrame:
     """Leakage-free feature table: one row per enriched training row.
 
     Time, product, store, location, customer, lag and interaction features;
     medians, codes, frequency counts and scales fitted on the train part.
+    With ``periods``, the days of that many months to come follow as part
+    ``future``, with features fitted in the same way.
     Each stage is checkpointed, so every fitted statistic reads materialised
     rows instead of re-planning the whole lineage.
     """
     split = cut_lineage(split_lines(src))
+    lags = lag_features(split, extra=("position",)).select("position", *SEQUENCE_FEATURES)
+    wanted = split
+    if periods:
+        future = cut_lineage(future_rows(valid_lines(src.pos_transactions), split.where(F.col("part") == "train"), periods))
+        lags = lags.unionByName(future.select("position", *SEQUENCE_FEATURES))
+        wanted = split.unionByName(future.drop(*SEQUENCE_FEATURES), allowMissingColumns=True)
     rows = cut_lineage(
         enrich(
-            split,
-            src.customers,
+            wanted,
+            one_per_key(src.customers, "customer_id"),
             one_per_key(src.products, "product_id"),
             one_per_key(src.stores, "store_id"),
-            src.locations,
+            one_per_key(src.locations, "location_id"),
             extra=("loaded_at", "position", "part", "y"),
         )
     )
-    train = rows.where(F.col("part") == "train")
     attr_cols = ["price", "base_cost", "store_area", "age"]
-    attr_meds = fx.medians(train, attr_cols)
-    out = fx.calendar_features(rows)
-    out = fx.fill_with(out, attr_meds, attr_cols)
-    out = fx.attribute_bands(out, fit_on=out)
-    out = fx.margin_features(out, fit_on=out)
-    out = fx.amenity_flags(out, src.customers)
+    out = fx.fill_with(rows, fx.medians(rows.where(F.col("part") == "train"), attr_cols), attr_cols)
+    out = fx.with_margins(fx.with_bands(fx.calendar_features(out)))
+    out = fx.amenity_flags(out, one_per_key(src.customers, "customer_id"))
     out = cut_lineage(fx.interaction_features(out))
     bands = ("price_band", "store_size_band", "age_group")
     cat_cols = (*fx.CATEGORICAL_COLUMNS, *bands)
     banded_train = out.where(F.col("part") == "train")
     vocab = cut_lineage(fx.fit_vocabulary(banded_train, cat_cols))
     out = fx.apply_vocabulary(out, vocab, cat_cols)
-    out = out.join(fx.key_counts(banded_train, "store_id", "store_popularity"), "store_id", "left")
-    out = out.join(fx.key_counts(banded_train, "customer_id", "customer_frequency"), "customer_id", "left")
-    lags = lag_features(split, extra=("position",)).select("position", "lag_1", "lag_7", "rolling_mean_7", "rolling_std_7")
-    out = out.join(lags, "position", "left")
-    out = cut_lineage(out)
+    for key, name in (("store_id", "store_popularity"), ("customer_id", "customer_frequency")):
+        out = left_join_nullsafe_skew(out, fx.key_counts(banded_train, key, name), key)
+    out = cut_lineage(out.join(lags, "position", "left"))
     feats = fx.feature_columns(out, working=("y", "position"))
     fill_train = out.where(F.col("part") == "train")
     meds = fx.medians(fill_train, feats)
@@ -101,7 +124,7 @@ def build_feature_matrix(src: Sources, scale: bool = True) -> DataFrame:
         filled = cut_lineage(filled)
         scales = fx.fit_standard_scale(filled.where(F.col("part") == "train"), feats)
         filled = fx.apply_standard_scale(filled, scales, feats)
-    return filled.select("transaction_id", "ts", "store_id", "product_id", "position", "part", "y", *feats)
+    return filled.select(*IDENTITY, *feats)
 
 
 FUTURE_CALENDAR = (
@@ -185,7 +208,7 @@ def feature_matrix_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def select_features_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """The selected feature columns with their training-row profile (unscaled)."""
     m = build_feature_matrix(Sources(spark, source_dir), scale=False)
-    feats = [c for c in m.columns if c not in ("transaction_id", "ts", "store_id", "product_id", "position", "part", "y")]
+    feats = [c for c in m.columns if c not in IDENTITY]
     train = m.where(F.col("part") == "train")
     row = train.agg(*[F.avg(c).alias(c) for c in feats])
     return row.select(

@@ -1,5 +1,5 @@
-"""Forecasting jobs: baselines, MLlib models, per-series models, comparison,
-future forecasts and saved artifacts.
+"""Forecasting jobs: baselines, MLlib models, per-series models, tuning and
+future forecasts.
 
 The split table (training rows numbered in time order) is checkpointed once
 per job and shared by every model fitted in it.
@@ -8,12 +8,12 @@ per job and shared by every model fitted in it.
 from __future__ import annotations
 
 import datetime as dt
-import json
+import itertools
 import time
 from collections.abc import Callable, Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
@@ -22,10 +22,7 @@ from tillflow.operators import timeseries as TS
 from tillflow.operators.clean import valid_lines
 from tillflow.operators.series import daily_units, future_grid, sequence_windows, series_lines
 from tillflow.operators.split import chronological_split, training_rows
-from tillflow.plans.best_forecast import best_model_forecast
-from tillflow.plans.explore import dataset_profile
-from tillflow.plans.features import build_feature_matrix
-from tillflow.session import cut_lineage, new_run_dir
+from tillflow.session import cut_lineage
 from tillflow.sources.tables import Sources
 
 RUN_TIME = dt.datetime(2025, 1, 1, 0, 0, 0)
@@ -166,7 +163,7 @@ def sequence_score(
     )
 
 
-# ---------------------------------------------------------------- tuning and comparison
+# ---------------------------------------------------------------- tuning
 PARAM_SPACES: dict[str, dict[str, Sequence]] = {
     "ridge": {"alpha": (0.01, 0.1, 1.0, 10.0)},
     "random_forest": {"trees": (20, 40), "depth": (4, 6, 8), "min_leaf": (1, 5, 10), "subset": ("sqrt", "all")},
@@ -176,11 +173,9 @@ PARAM_SPACES: dict[str, dict[str, Sequence]] = {
 
 
 def _trial_params(space: dict[str, Sequence], trials: int, seed: int) -> list[dict]:
-    rng = np.random.default_rng(seed)
-    out = []
-    for _ in range(trials):
-        out.append({k: v[int(rng.integers(len(v)))] for k, v in space.items()})
-    return out
+    """Different settings in random order, all of them if there are fewer than ``trials``."""
+    settings = [dict(zip(space, values)) for values in itertools.product(*space.values())]
+    return [settings[i] for i in np.random.default_rng(seed).permutation(len(settings))[:trials]]
 
 
 def _defaults(space: dict[str, Sequence]) -> dict:
@@ -230,138 +225,6 @@ def tune_model(
     return best, table
 
 
-DEFAULT_MODELS = ("baseline", "ridge", "random_forest", "gbt")
-
-
-def compare_models(
-    split: DataFrame,
-    features: Sequence[str],
-    models: Sequence[str] = DEFAULT_MODELS,
-    trials: int = 2,
-) -> tuple[DataFrame, DataFrame, dict]:
-    """Tune, refit on train + validation, predict test, clean, score each model.
-
-    Returns (metrics, cleaned predictions, fitted importances by model).  A
-    model that fails is recorded with has_error and the comparison goes on.
-    """
-    spark = split.sparkSession
-    train_stats = split.where(F.col("part") == "train").agg(F.avg("y").alias("_mean"), F.max("y").alias("_max"))
-    metric_rows, preds_all, importances = [], None, {}
-    for kind in models:
-        t0 = time.monotonic()
-        try:
-            params, trials_df = tune_model(kind, split, features, trials) if kind in PARAM_SPACES else ({}, None)
-            n_trials = trials_df.count() if trials_df is not None else 1
-            fit = split.where(F.col("part") != "test")
-            if kind == "baseline":
-                preds = M.baseline_predictions(split)
-            else:
-                builder = {"ridge": M.ridge_model, "random_forest": M.forest_model, "gbt": M.gbt_model,
-                           "stochastic_gbt": lambda *a, **k: M.gbt_model(*a, **{"subsample": 0.8, "feature_subset": "0.8", **k})}[kind]
-                model = builder(fit, features, "y", **params)
-                preds = M.model_predictions(model, split, features)
-                if hasattr(model, "featureImportances"):
-                    importances[kind] = [float(v) for v in model.featureImportances.toArray()]
-                elif hasattr(model, "coefficients"):
-                    importances[kind] = [abs(float(v)) for v in model.coefficients.toArray()]
-            cleaned = preds.crossJoin(F.broadcast(train_stats)).select(
-                "position", "transaction_id", "actual",
-                M.cleaned_prediction("predicted", F.col("_mean"), F.col("_max")).alias("predicted"),
-            ).withColumn("model_name", F.lit(kind))
-            cleaned = cut_lineage(cleaned)
-            m = M.regression_metrics(cleaned).first().asDict()
-            metric_rows.append((kind, m["mse"], m["rmse"], m["mae"], m["r2"], m["mape"],
-                                time.monotonic() - t0, int(n_trials), False, None))
-            preds_all = cleaned if preds_all is None else preds_all.unionByName(cleaned)
-        except Exception as exc:  # recorded; the comparison continues with the next model
-            inf = float("inf")
-            metric_rows.append((kind, inf, inf, inf, float("-inf"), inf, time.monotonic() - t0, 0, True, repr(exc)))
-    metrics = spark.createDataFrame(
-        metric_rows,
-        "model_name string, mse double, rmse double, mae double, r2 double, mape double, "
-        "training_time double, n_trials int, has_error boolean, error_message string",
-    )
-    return metrics, preds_all, importances
-
-
-def model_leaderboard(metrics: DataFrame) -> DataFrame:
-    w = Window.orderBy(F.col("has_error").asc(), F.asc_nulls_last("rmse"), F.asc("model_name"))
-    rate = metrics.agg((F.count_if(~F.col("has_error")) / F.count(F.lit(1))).alias("success_rate"))
-    return metrics.withColumn("rank", F.row_number().over(w)).crossJoin(F.broadcast(rate)).select(
-        "rank", "model_name", "rmse", "mae", "r2", "has_error", "success_rate"
-    )
-
-
-def top_features(spark: SparkSession, importances: dict, features: Sequence[str], best: str, k: int = 10) -> DataFrame:
-    vals = importances.get(best, [])
-    rows = [(f, float(v)) for f, v in zip(features, vals)]
-    df = spark.createDataFrame(rows, "feature string, importance double")
-    return df.orderBy(F.desc(F.abs("importance")), F.asc("feature")).limit(k)
-
-
-def predictions_with_actuals(split: DataFrame, preds: DataFrame, models: Sequence[str]) -> DataFrame:
-    wide = preds.groupBy("position").pivot("model_name", list(models)).agg(F.first("predicted"))
-    for m in models:
-        wide = wide.withColumnRenamed(m, f"{m}_predicted")
-    test = split.where(F.col("part") == "test").select(
-        "position", F.col("ts").alias("date"), "store_id", "product_id", F.col("y").alias("actual_sales")
-    )
-    return test.join(wide, "position", "left")
-
-
-# ---------------------------------------------------------------- whole runs
-def feature_run(src: Sources, models: Sequence[str] = DEFAULT_MODELS, trials: int = 2):
-    matrix = cut_lineage(build_feature_matrix(src))
-    feats = [c for c in matrix.columns if c not in ("transaction_id", "ts", "store_id", "product_id", "position", "part", "y")]
-    metrics, preds, importances = compare_models(matrix, feats, models, trials)
-    metrics = cut_lineage(metrics)
-    return matrix, feats, metrics, preds, importances
-
-
-def best_model_name(metrics: DataFrame) -> str:
-    row = model_leaderboard(metrics).where(F.col("rank") == 1).first()
-    return row["model_name"] if row else "baseline"
-
-
-def write_artifacts(
-    spark: SparkSession, run_dir: str, matrix, feats, metrics, preds, importances, models, future
-) -> DataFrame:
-    best = best_model_name(metrics)
-    outputs = {
-        "test_predictions": predictions_with_actuals(matrix, preds, [m for m in models]) if preds is not None else None,
-        "future_predictions": future,
-        "model_metrics": metrics.orderBy(F.asc_nulls_last("rmse")),
-        "feature_importance": top_features(
-            spark, importances, feats, best_explained_model(metrics, importances), k=len(feats)
-        ),
-    }
-    rows = []
-    for name, df in outputs.items():
-        if df is None:
-            continue
-        path = f"{run_dir}/{name}.csv"
-        df.write.mode("errorifexists").option("header", "true").csv(path)
-        rows.append((name, path, spark.read.option("header", "true").csv(path).count()))
-    return spark.createDataFrame(rows, "artifact string, path string, rows bigint")
-
-
-def run_metadata(lines: DataFrame, best_model: str, config: dict, run_time: dt.datetime = RUN_TIME) -> DataFrame:
-    profile = dataset_profile(lines)
-    settings = F.lit(json.dumps(config, sort_keys=True))
-    return profile.select(
-        F.lit(run_time).cast("timestamp_ntz").alias("run_time"),
-        F.lit(best_model).alias("best_model"),
-        F.to_json(
-            F.struct(
-                F.from_json(settings, F.schema_of_json(settings)).alias("config"),
-                F.struct(*profile.columns).alias("profile"),
-                F.lit(best_model).alias("best_model"),
-                F.date_format(F.lit(run_time).cast("timestamp_ntz"), "yyyy-MM-dd'T'HH:mm:ss").alias("timestamp"),
-            )
-        ).alias("metadata"),
-    )
-
-
 # ---------------------------------------------------------------- jobs
 def _lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return valid_lines(Sources(spark, source_dir).pos_transactions)
@@ -431,65 +294,3 @@ def tune_model_job(spark: SparkSession, source_dir: str) -> DataFrame:
     split = calendar_split(_lines(spark, source_dir))
     _, trials = tune_model("ridge", split, M.CALENDAR_FEATURES, trials=4)
     return trials
-
-
-def compare_models_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    _, _, metrics, _, _ = feature_run(Sources(spark, source_dir))
-    return metrics
-
-
-def model_leaderboard_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    _, _, metrics, _, _ = feature_run(Sources(spark, source_dir))
-    return model_leaderboard(metrics)
-
-
-def best_explained_model(metrics: DataFrame, importances: dict) -> str:
-    """The best-ranked model that has feature importances or coefficients."""
-    ranked = model_leaderboard(metrics).orderBy("rank").select("model_name").collect()
-    for row in ranked:
-        if row["model_name"] in importances:
-            return row["model_name"]
-    return ranked[0]["model_name"] if ranked else "baseline"
-
-
-def top_features_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    _, feats, metrics, _, importances = feature_run(Sources(spark, source_dir))
-    best = best_explained_model(metrics, importances)
-    return top_features(spark, importances, feats, best).withColumn("model_name", F.lit(best))
-
-
-def predictions_with_actuals_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    matrix, _, _, preds, _ = feature_run(Sources(spark, source_dir))
-    return predictions_with_actuals(matrix, preds, DEFAULT_MODELS)
-
-
-def _artifacts(spark: SparkSession, source_dir: str) -> DataFrame:
-    src = Sources(spark, source_dir)
-    matrix, feats, metrics, preds, importances = feature_run(src)
-    run_dir = new_run_dir(spark, "forecast")
-    future = best_model_forecast(valid_lines(src.pos_transactions), f"{run_dir}/daily_units", RUN_TIME, DEFAULT_MODELS)
-    return write_artifacts(spark, run_dir, matrix, feats, metrics, preds, importances, DEFAULT_MODELS, future)
-
-
-def forecast_artifacts_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _artifacts(spark, source_dir)
-
-
-def forecast_run_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Enrich, validate, split, featurise, compare, forecast and save; returns the manifest."""
-    from tillflow.plans.explore import validate_training_input
-
-    src = Sources(spark, source_dir)
-    check = validate_training_input(src.pos_transactions).first()
-    if not check["is_valid"]:
-        raise ValueError(f"training input has only {check['usable_rows']} usable rows")
-    return _artifacts(spark, source_dir)
-
-
-def run_metadata_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    lines = _lines(spark, source_dir)
-    split = calendar_split(lines)
-    metrics = cut_lineage(simple_metrics(split)).withColumn("has_error", F.lit(False))
-    best = best_model_name(metrics)
-    config = {"target": "quantity", "test_size": 0.2, "validation_share": 0.2, "horizon_days": 180, "models": ["baseline", "ridge"]}
-    return run_metadata(lines, best, config, RUN_TIME)
