@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from tillflow.plans.operations import payment_mix, stock_alerts, store_day_heatmap
+from tillflow.plans.operations import payment_mix, stock_alerts, stock_transfers, store_day_heatmap
 
 
 def test_only_the_current_count_raises_an_alert(spark):
@@ -27,3 +27,14 @@ def test_heatmap_counts_every_line_with_a_store(spark):
     lines = spark.createDataFrame(rows, "store_id bigint, ts string, total_amount double").withColumn("ts", F.col("ts").cast("timestamp_ntz"))
     found = sorted(map(tuple, store_day_heatmap(lines).collect()))
     assert found == [(1, 0, 18, 2.0, 2), (1, 6, 0, 0.0, 1)]
+
+
+def test_spare_stock_goes_where_it_is_short(spark):
+    stock = [(1, 1, 50.0, 10.0, 1.0, 0.0), (1, 2, 4.0, None, 0.0, 0.0), (1, 3, 0.0, 6.0, 0.0, 6.0), (1, 4, 0.0, 5.0, 0.0, 5.0), (1, 5, None, 5.0, 0.0, None)]
+    stock += [(2, 1, 9.0, 0.0, 0.0, 0.0), (3, 1, 0.0, 9.0, 0.0, 9.0), (4, 1, 3.0, 0.0, 0.0, 0.0), (4, 2, -1.0, 2.0, 0.0, 3.0)]
+    names = ("product_id", "store_id", "stock_quantity", "min_threshold", "daily_units", "order_quantity")
+    rows = spark.createDataFrame(stock, "product_id bigint, store_id bigint, stock_quantity double, min_threshold double, daily_units double, order_quantity double")
+    log = rows.select(*names[:2], F.lit(1).alias("stock_id"), *(F.col(c).cast("decimal(12,3)").alias(c) for c in names[2:4]), F.lit("2024-01-01").cast("timestamp_ntz").alias("updated_at"))
+    found = sorted(map(tuple, stock_transfers(rows.drop("min_threshold"), log).collect()))
+    # Product 1: store 1 can spare 50 - 10 - 30 = 10 and store 2 its 4; stores 3 and 4 need 6 and 5.
+    assert found == [(1, 1, 3, 6.0), (1, 1, 4, 4.0), (1, 2, 4, 1.0), (4, 1, 2, 3.0)]

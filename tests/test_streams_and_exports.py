@@ -1,11 +1,16 @@
 """Streaming loads survive restarts, stock merges are order-free, exports round-trip."""
 
+import datetime as dt
 import os
+import statistics
+from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.fixtures import POS_ROWS, POS_SCHEMA
 from tillflow.sources.export import read_csv, validate_export, write_csv
+from tillflow.streaming import lags
 from tillflow.streaming import loads as L
 
 
@@ -48,10 +53,40 @@ def test_daily_store_revenue_counts_repeats_once(spark, scratch):
     assert again == got
 
 
-def test_stock_merge_is_order_free_and_idempotent(spark):
-    import datetime as dt
-    from decimal import Decimal
+def test_lag_features_look_back_across_batches_and_restarts(spark, scratch):
+    first = dict(zip((f.split()[0] for f in POS_SCHEMA.split(", ")), POS_ROWS[0]))
+    start = first["loaded_at"]
+    source = os.path.join(scratch, "src")
+    sold = [1, None, 3, 4, 5, 6, 7, 8, 9, 10, 11, 12]
+
+    def deliver(numbers, late=0):
+        rows = [{**first, "transaction_id": n, "quantity": None if sold[n] is None else Decimal(sold[n]), "loaded_at": start + dt.timedelta(hours=n + late)} for n in numbers]
+        lines = spark.createDataFrame([tuple(r.values()) for r in rows], POS_SCHEMA)
+        lines.coalesce(1).write.mode("append").parquet(os.path.join(source, "pos_transactions.parquet"))
+        found = lags.streaming_lag_features(spark, source, os.path.join(scratch, "t"), os.path.join(scratch, "cp"))
+        return {r.transaction_id: r for r in found.collect()}
+
+    early = deliver([0, 1, 2])
+    deliver([3, 4, 1], late=20)
+    found = deliver(range(5, 12), late=40)
+    assert len(found) == 12 and all(found[n] == early[n] for n in early)
+    for n, row in found.items():
+        known = [v for v in sold[max(n - 7, 0) : n] if v is not None]
+        assert row.lag_1 == (sold[n - 1] if n else None) and row.lag_7 == (sold[n - 7] if n >= 7 else None)
+        assert row.rolling_mean_7 == (pytest.approx(statistics.mean(known)) if known else None)
+        assert row.rolling_std_7 == (pytest.approx(statistics.stdev(known)) if len(known) > 1 else None)
+
 
+def test_a_batch_reads_only_the_id_ranges_it_touches(spark, scratch):
+    ids = lambda *numbers: spark.createDataFrame([(n * L.ID_RANGE,) for n in numbers], "transaction_id bigint")
+    L.with_id_range(ids(1, 2, 3)).write.partitionBy("id_range").parquet(os.path.join(scratch, "batch=0", "attempt=a"))
+    new = L.unseen(spark, ids(3, 4), scratch, "transaction_id bigint, id_range bigint")
+    assert [r.transaction_id for r in new.collect()] == [4 * L.ID_RANGE]
+    plan = new._jdf.queryExecution().toString()
+    assert "PartitionFilters: [isnotnull(id_range" in plan or "PartitionFilters: [id_range" in plan, plan
+
+
+def test_stock_merge_is_order_free_and_idempotent(spark):
     t = dt.datetime(2024, 1, 1)
     schema = "stock_id bigint, product_id bigint, store_id bigint, stock_quantity decimal(12,3), min_threshold decimal(12,3), updated_at timestamp_ntz"
     rows = [

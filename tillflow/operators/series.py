@@ -26,7 +26,9 @@ def series_lines(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("store_id").isNotNull() & F.col("product_id").isNotNull())
 
 
-def series_frames(lines: DataFrame, reach: int, block: int = BLOCK_LINES) -> tuple[DataFrame, WindowSpec]:
+def series_frames(
+    lines: DataFrame, reach: int, block: int = BLOCK_LINES, order: tuple[str, ...] = LINE_ORDER
+) -> tuple[DataFrame, WindowSpec]:
     """The lines of all series and the window in which each sees its ``reach`` earlier lines.
 
     Adds ``_place`` (from 1 in the series), ``_length`` (lines of the series) and
@@ -37,14 +39,14 @@ def series_frames(lines: DataFrame, reach: int, block: int = BLOCK_LINES) -> tup
     longest = lengths.agg(F.max("_length")).first()[0] or 0
     if longest <= block:
         series = Window.partitionBy(*SERIES)
-        window = series.orderBy(*LINE_ORDER)
+        window = series.orderBy(*order)
         added = {
             "_place": F.row_number().over(window).cast("long"),
             "_length": F.count(F.lit(1)).over(series),
             "_own": F.lit(True),
         }
         return rows.withColumns(added), window
-    numbered = global_positions(rows, [*SERIES, *LINE_ORDER], "_row")
+    numbered = global_positions(rows, [*SERIES, *order], "_row")
     starts = numbered.groupBy(*SERIES).agg(F.min("_row").alias("_start"), F.count(F.lit(1)).alias("_length"))
     placed = numbered.join(starts, list(SERIES)).withColumn("_place", F.col("_row") - F.col("_start") + 1)
     home = F.floor((F.col("_place") - 1) / block)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.times import weekday_no
@@ -71,6 +71,35 @@ def replenishment_plan(log: DataFrame, sales: DataFrame, cover_days: int = 30) -
     )
 
 
+def stock_transfers(plan: DataFrame, log: DataFrame, cover_days: int = 30) -> DataFrame:
+    """Which store sends how much of a product to which, so that spare stock covers shortages before orders do.
+
+    A store can spare what exceeds its minimum and ``cover_days`` of sales.  Per product,
+    needs and spares are laid end to end on two lines; wherever a line changes its
+    store, one transfer ends and the next begins.
+    """
+    exact = "decimal(28,6)"
+    lows = latest_stock(log).select("store_id", "product_id", F.coalesce("min_threshold", F.lit(0)).alias("low"))
+    kept = F.col("low") + F.round(cover_days * F.col("daily_units"), 6).cast(exact)
+    rows = plan.where("order_quantity is not null").join(lows, ["store_id", "product_id"])
+    need = F.round("order_quantity", 6).cast(exact)
+    sides = F.array(
+        F.struct(F.lit("to").alias("side"), need.alias("quantity")),
+        F.struct(F.lit("from").alias("side"), (F.col("stock_quantity") - kept).cast(exact).alias("quantity")),
+    )
+    parts = rows.select("product_id", "store_id", F.inline(sides)).where("quantity > 0")
+    laid = Window.partitionBy("product_id", "side").orderBy("store_id")
+    ends = parts.withColumn("end", F.sum("quantity").over(laid)).groupBy("product_id", "end").agg(
+        *(F.max(F.when(F.col("side") == side, F.col("store_id"))).alias(f"{side}_store_id") for side in ("from", "to"))
+    )
+    line = Window.partitionBy("product_id").orderBy("end")
+    onwards = line.rowsBetween(0, Window.unboundedFollowing)
+    stores = {c: F.first(c, ignorenulls=True).over(onwards) for c in ("from_store_id", "to_store_id")}
+    length = F.col("end") - F.coalesce(F.lag("end").over(line), F.lit(0))
+    moved = ends.withColumns({**stores, "quantity": length.cast("double")})
+    return moved.dropna(subset=list(stores)).select("product_id", "from_store_id", "to_store_id", "quantity")
+
+
 def products_bought_together(lines: DataFrame) -> DataFrame:
     """Pairs of products in one basket: what a customer buys in one store on one day.
 
@@ -113,5 +142,10 @@ def replenishment_plan_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return replenishment_plan(src.stock_levels, canonical_load_rows(src.pos_transactions).where("is_valid"))
 
 
+def stock_transfer_plan_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    log = Sources(spark, source_dir).stock_levels
+    return stock_transfers(replenishment_plan_job(spark, source_dir), log)
+
+
 def products_bought_together_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return products_bought_together(valid_lines(Sources(spark, source_dir).pos_transactions))

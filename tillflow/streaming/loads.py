@@ -3,7 +3,8 @@
 Sale lines are read as a file stream.  Repeated transactions must count once
 however late the repeat arrives, so no watermark can bound the set of seen ids;
 instead of an ever-growing state store, each micro-batch (``foreachBatch``)
-anti-joins its lines against the ids already written and appends only new ones.
+anti-joins its lines against the ids already written in the same id ranges and
+appends only new ones.
 Every batch writes into its own ``batch=<id>`` folder and is skipped only when a
 write there has finished; half-written attempts are never read.  A restart from
 the checkpoint therefore neither loses nor repeats rows.  Daily store revenue is kept as per-batch increments and summed on
@@ -27,6 +28,9 @@ LOAD_COLUMNS = (
     "loaded_at", "is_valid",
 )
 
+#: Transaction ids in one folder of seen ids. Ids grow over time, so a batch touches few ranges.
+ID_RANGE = 10_000_000
+
 
 def committed(spark: SparkSession, folder: str) -> bool:
     """True when some attempt at writing this batch finished."""
@@ -43,7 +47,19 @@ def read_finished(spark: SparkSession, path: str, schema: str) -> DataFrame:
     folders = finished_folders(spark, f"{path}/batch=*/attempt=*")
     if not folders:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*folders)
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders).drop("batch", "attempt")
+
+
+def with_id_range(rows: DataFrame) -> DataFrame:
+    """Adds the range of transaction ids a row belongs to; tables of seen ids have a folder for each range."""
+    return rows.withColumn("id_range", F.floor(F.col("transaction_id") / ID_RANGE).cast("long"))
+
+
+def unseen(spark: SparkSession, rows: DataFrame, path: str, schema: str) -> DataFrame:
+    """The rows whose transaction no earlier batch wrote; only the id ranges of these rows are read."""
+    touched = [r.id_range for r in with_id_range(rows).select("id_range").distinct().collect()]
+    seen = read_finished(spark, path, schema).where(F.col("id_range").isin(touched))
+    return rows.join(seen.select("transaction_id"), "transaction_id", "left_anti")
 
 
 def line_stream(spark: SparkSession, source_dir: str, name: str = "pos_transactions", max_files: int = 1) -> DataFrame:
@@ -72,7 +88,7 @@ def canonical_load_rows(batch: DataFrame) -> DataFrame:
 
 LOAD_SCHEMA = (
     "transaction_id bigint, store_id bigint, product_id bigint, customer_id bigint, ts timestamp_ntz, "
-    "quantity decimal(12,3), total_amount decimal(18,4), loaded_at timestamp_ntz, is_valid boolean"
+    "quantity decimal(12,3), total_amount decimal(18,4), loaded_at timestamp_ntz, is_valid boolean, id_range bigint"
 )
 
 
@@ -80,9 +96,8 @@ def append_new_transactions(spark: SparkSession, batch: DataFrame, batch_id: int
     out = f"{target}/batch={batch_id}"
     if committed(spark, out):
         return
-    rows = canonical_load_rows(batch)
-    seen = read_finished(spark, target, LOAD_SCHEMA).select("transaction_id")
-    rows.join(seen, "transaction_id", "left_anti").write.parquet(new_attempt(out))
+    new = unseen(spark, canonical_load_rows(batch), target, LOAD_SCHEMA)
+    with_id_range(new).write.partitionBy("id_range").parquet(new_attempt(out))
 
 
 def incremental_transaction_load(
@@ -101,7 +116,7 @@ def incremental_transaction_load(
 
 
 STATE_SCHEMA = (
-    "kind string, transaction_id bigint, store_id bigint, day date, revenue decimal(28,4), lines bigint"
+    "kind string, transaction_id bigint, store_id bigint, day date, revenue decimal(28,4), lines bigint, id_range bigint"
 )
 
 
@@ -115,8 +130,7 @@ def update_daily_revenue(spark: SparkSession, batch: DataFrame, batch_id: int, s
         F.min_by(F.struct("store_id", "_t", "total_amount"), "loaded_at").alias("r")
     )
     fresh = once.select("transaction_id", "r.*")
-    seen = read_finished(spark, state, STATE_SCHEMA).where(F.col("kind") == "seen").select("transaction_id")
-    new = fresh.join(seen, "transaction_id", "left_anti")
+    new = unseen(spark, fresh, state, STATE_SCHEMA)
     ids = new.select(
         F.lit("seen").alias("kind"), "transaction_id", F.lit(None).cast("bigint").alias("store_id"),
         F.lit(None).cast("date").alias("day"), F.lit(None).cast("decimal(28,4)").alias("revenue"),
@@ -131,11 +145,11 @@ def update_daily_revenue(spark: SparkSession, batch: DataFrame, batch_id: int, s
         )
         .select(F.lit("inc").alias("kind"), F.lit(None).cast("bigint").alias("transaction_id"), "store_id", "day", "revenue", "lines")
     )
-    ids.unionByName(increments).write.parquet(new_attempt(out))
+    with_id_range(ids.unionByName(increments)).write.partitionBy("id_range").parquet(new_attempt(out))
 
 
 def daily_store_revenue(spark: SparkSession, state: str) -> DataFrame:
-    inc = read_finished(spark, state, STATE_SCHEMA).where(F.col("kind") == "inc")
+    inc = read_finished(spark, state, STATE_SCHEMA).where("id_range is null and kind = 'inc'")
     return inc.groupBy("store_id", "day").agg(
         F.sum("revenue").cast("double").alias("revenue"), F.sum("lines").cast("long").alias("lines")
     )
