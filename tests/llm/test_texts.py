@@ -57,15 +57,31 @@ def test_license_phrases_and_notices():
 def test_license_blocks_equal_brute_force():
     rng = np.random.default_rng(1)
     notice = "alpha beta gamma delta epsilon zeta"
+    own = set(notice.split())
     templates = license_scan.Templates({}, {notice: "n"}, {b"alpha": 9, b"zeta": 1})
-    for _ in range(200):
-        words = rng.choice([*notice.split(), "x", "y"], 12).tolist()
-        hits = [i for i in range(7) if len(set(words[i : i + 6]) & set(notice.split())) >= 5]
-        assert [f[2] for f in templates.find([w.encode() for w in words])] == hits
+    for _ in range(300):
+        words = rng.choice([*own, "x", "y"], rng.integers(1, 30)).tolist()
+        hits = []
+        for start, first in enumerate(words):
+            # Every block of up to 9 words; most template words first, then the shortest.
+            held, length = max((len(own & set(words[start : start + n])), -n) for n in range(1, 10))
+            if first in own and held >= 5:
+                hits.append(("n", False, start, -length, held / 6))
+        assert templates.find([w.encode() for w in words]) == hits
     twice = templates.find(license_scan.words_of(f"{notice} {notice}"))
     assert {0, 6} <= {f[2] for f in twice if f[4] == 1}
 
 
+def test_notices_with_added_words_and_long_license_texts_are_found():
+    notice = next(t for t, label in license_scan.NOTICES.items() if label == "mit-notice").split()
+    longer = " ".join([*notice[:12], *["added"] * 10, *notice[12:]])
+    full = " ".join(f"clause{i} of" for i in range(500))
+    templates = license_scan.Templates(license_scan.PHRASES, {**license_scan.NOTICES, full: "long"}, {})
+    assert {(f[0], f[4]) for f in templates.find(license_scan.words_of(longer)) if f[2] == 0} == {("mit-notice", 1.0)}
+    found = templates.find(license_scan.words_of(f"before {full} after"))
+    assert {f[0] for f in found} == {"long"} and found[0][2:] == (1, 999, 1.0)
+
+
 def slow_simhash(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text))
     shingles = [" ".join(words[i : i + 3]) for i in range(max(1, len(words) - 2))] if words else []

@@ -1,11 +1,15 @@
 """Finds license phrases and notices in documents by an exact set-similarity join.
 
-A template matches every text block, a run of as many words as the template has,
-that contains at least the threshold's share of the template's distinct words.
-Template words are ordered by how rarely the whole corpus uses them.  A block
-that meets the threshold must contain one of the first words in that order, so
-only blocks around those words are compared.  Short phrases are templates with
-threshold 1 whose words must also stand in order.
+A template matches every text block that contains at least the threshold's share
+of the template's distinct words and is at most ``STRETCH`` times as long, so words
+may be put in or left out.  A block starts and ends with a template word; of the
+blocks with one start, the one with most template words counts, and of those the shortest.
+
+Template words are ordered by how rarely the whole corpus uses them.  A block that
+meets the threshold must contain one of the first words in that order (prefix
+filter), within its greatest length (length filter), and enough places of template
+words must follow its start (positional filter); only such starts are compared.
+Short phrases are templates with threshold 1 whose words must stand in order without a gap.
 """
 
 from __future__ import annotations
@@ -43,6 +47,8 @@ NOTICES = {
     "documentation files (the Software), to deal in the Software without restriction": "mit-notice",
 }
 THRESHOLD = 0.8
+#: A block may be this many times as long as its template.
+STRETCH = 1.5
 #: Lower-cases A-Z and turns every other ASCII character that is no letter or digit into a space.
 WORDS = bytes(c + 32 if 65 <= c <= 90 else c if c > 127 or chr(c).isalnum() else 32 for c in range(256))
 FOUND = "n_words bigint, found array<struct<label: string, phrase: boolean, start: bigint, words: bigint, containment: double>>"
@@ -79,8 +85,8 @@ class Templates:
         for words, label, phrase in texts:
             own = [self.number[w] for w in words]
             ranks = {w: rank for rank, w in enumerate(sorted(set(own)))}
-            if not 0 < len(ranks) <= 64:
-                raise ValueError(f"a template needs 1 to 64 different words: {label}")
+            if not ranks:
+                raise ValueError(f"a template needs a word: {label}")
             needed = len(ranks) if phrase else math.ceil(threshold * len(ranks) - 1e-9)
             self.all.append(Template(label, phrase, own, ranks, needed))
 
@@ -94,29 +100,37 @@ class Templates:
         found = []
         for template in self.all:
             if any(w in used for w in template.prefix):
-                found += self._blocks(template, numbers, places)
+                search = self._phrases if template.phrase else self._blocks
+                found += search(template, numbers, places)
         return found
 
+    def _phrases(self, template: Template, numbers: np.ndarray, places: np.ndarray) -> list[tuple[str, bool, int, int, float]]:
+        width = len(template.words)
+        starts = places[(numbers[places] == template.words[0]) & (places <= len(numbers) - width)]
+        for i, word in enumerate(template.words[1:], 1):
+            starts = starts[numbers[starts + i] == word]
+        return [(template.label, True, int(s), width, 1.0) for s in starts]
+
     def _blocks(self, template: Template, numbers: np.ndarray, places: np.ndarray) -> list[tuple[str, bool, int, int, float]]:
-        width = min(len(template.words), len(numbers))
-        if width < template.needed:
+        longest = int(STRETCH * len(template.words))
+        own = places[np.isin(numbers[places], list(template.ranks))]
+        anchors = own[np.isin(numbers[own], template.prefix)]
+        following = np.append(anchors, len(numbers) + longest)[np.searchsorted(anchors, own)]
+        in_reach = np.searchsorted(own, own + longest) - np.arange(len(own))
+        starts = own[(following < own + longest) & (in_reach >= template.needed)]
+        if not len(starts):
             return []
-        anchors = places[np.isin(numbers[places], template.prefix)]
-        starts = np.unique((anchors[:, None] - np.arange(width)).ravel())
-        starts = starts[(starts >= 0) & (starts <= len(numbers) - width)]
-        out = []
-        for part in np.array_split(starts, len(starts) // 20_000 + 1):
-            blocks = numbers[part[:, None] + np.arange(width)]
-            if template.phrase:
-                out += [(template.label, True, int(s), width, 1.0) for s in part[(blocks == template.words).all(axis=1)]]
-                continue
-            bit = np.zeros(len(self.number) + 1, np.uint64)
-            for word, rank in template.ranks.items():
-                bit[word] = np.uint64(1) << np.uint64(rank)
-            share = np.bitwise_count(np.bitwise_or.reduce(bit[blocks], axis=1)) / len(template.ranks)
-            enough = share >= template.needed / len(template.ranks)
-            out += [(template.label, False, int(s), width, float(c)) for s, c in zip(part[enough], share[enough])]
-        return out
+        held, last = np.zeros(len(starts), np.int64), starts.copy()
+        for word in template.ranks:
+            at = own[numbers[own] == word]
+            # The word's next place from each start on.
+            after = np.append(at, len(numbers) + longest)[np.searchsorted(at, starts)]
+            inside = after < starts + longest
+            held += inside
+            last = np.where(inside, np.maximum(last, after), last)
+        enough = held >= template.needed
+        rows = zip(starts[enough], last[enough] - starts[enough] + 1, held[enough] / len(template.ranks))
+        return [(template.label, False, int(s), int(n), float(share)) for s, n, share in rows]
 
 
 def corpus_counts(docs: DataFrame, phrases: dict[str, str], notices: dict[str, str]) -> dict[bytes, int]:
