@@ -42,6 +42,17 @@ def test_nearest_neighbours_are_mostly_found(vectors):
     assert len(found & true) >= 0.9 * len(true)
 
 
+def test_few_long_vectors_are_found_among_many_short_ones(spark):
+    rng = np.random.default_rng(4)
+    held = rng.normal(size=(12_000, 32))
+    held /= np.linalg.norm(held, axis=1, keepdims=True)
+    held[rng.random(len(held)) < 0.01] *= 10
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(held)], "id bigint, v array<double>")
+    found = {(r.query_id, r.vec_id) for r in ann_search.nearest(frame, F.col("id") % 50 == 0, 20).collect()}
+    true = {(q, v) for q, _, v, _ in brute(frame, 50, 20)}
+    assert len(found & true) >= 0.9 * len(true)
+
+
 def test_repeated_ids_take_no_other_neighbours_place(spark):
     rng = np.random.default_rng(8)
     held = {i: rng.integers(-5, 6, 8).astype(float).tolist() for i in range(1200)}

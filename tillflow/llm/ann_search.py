@@ -4,12 +4,13 @@ Vectors are kept in lists around centroids that come from always splitting the
 largest cluster, so lists are even.  A vector near a boundary stands in several
 lists.  A query finds its nearest centroids in an in-memory neighbour graph and
 reads the lists whose distance is within a ratio of the nearest one.  The ratio
-is measured on the sample that the centroids come from.
+comes from the true neighbours of some queries among all rows.
 """
 
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -18,26 +19,30 @@ from pyspark.sql import functions as F
 
 from tillflow.llm.exact_search import distances
 from tillflow.llm.tables import hash_sample, stored, table
-from tillflow.llm.vector_search import best, every, in_pieces, lifted, matrix, packed, ranked, search, share_rows, usable
+from tillflow.llm.vector_search import PACKED, best, every, in_pieces, lifted, matrix, packed, ranked, search, share_rows, usable
 
 SAMPLE_ROWS = 20_000
 MOST_LISTS = 4096
 COPIES = 3
 BOUNDARY = 1.1
 GRAPH_LINKS = 16
+ENTRIES = 64
 BEAM = 128
+MEASURED_QUERIES = 200
+COVERED = 0.97
+CLOSEST = 1e-9  # distance below which a query counts as standing on a centroid
 
 
 class ListIndex:
     """Centroids with their neighbour graph, and the distance ratio up to which a query reads lists."""
 
-    def __init__(self, sample: np.ndarray, longest: float, lists: int, k: int, covered: float = 0.97, seed: int = 3):
+    def __init__(self, sample: np.ndarray, longest: float, lists: int, seed: int = 3):
         self.longest = longest
-        points = lifted(sample, longest)
-        self.centroids = even_centroids(points, lists, np.random.default_rng(seed))
+        self.ratio = float("inf")
+        self.centroids = even_centroids(lifted(sample, longest), lists, np.random.default_rng(seed))
         apart = distances(self.centroids, self.centroids)
-        self.links = np.argsort(apart, axis=1)[:, 1 : GRAPH_LINKS + 1]
-        self.ratio = self._measured_ratio(sample, points, k, covered)
+        self.links = connected_links(apart)
+        self.entries = far_apart(apart, ENTRIES)
 
     def lists_of(self, points: np.ndarray) -> list[np.ndarray]:
         """The lists that hold each point: the nearest, and others hardly farther."""
@@ -52,19 +57,17 @@ class ListIndex:
         def away(which: np.ndarray) -> list[float]:
             return np.sqrt(((self.centroids[which] - query) ** 2).sum(axis=1)).tolist()
 
-        entries = np.linspace(0, len(self.centroids) - 1, min(8, len(self.centroids))).astype(int)
-        entries = np.unique(entries)
         seen = np.zeros(len(self.centroids), bool)
-        seen[entries] = True
-        ahead = list(zip(away(entries), entries.tolist()))
+        seen[self.entries] = True
+        ahead = list(zip(away(self.entries), self.entries.tolist()))
         heapq.heapify(ahead)
-        kept = [(-d, i) for d, i in ahead]
+        kept = [(-d, i) for d, i in ahead]  # never more entries than BEAM
         heapq.heapify(kept)
         found = sorted(ahead)
         closest = found[0][0]
         while ahead:
             d, at = heapq.heappop(ahead)
-            if len(kept) >= BEAM and d > max(-kept[0][0], self.ratio * closest):
+            if len(kept) >= BEAM and d > max(-kept[0][0], self.ratio * max(closest, CLOSEST)):
                 break
             fresh = self.links[at][~seen[self.links[at]]]
             seen[fresh] = True
@@ -78,19 +81,41 @@ class ListIndex:
 
     def visits(self, query: np.ndarray) -> np.ndarray:
         lists, apart = self.nearest_lists(np.append(query, 0.0))
-        return lists[apart <= self.ratio * apart[0]]
+        return lists[apart <= self.ratio * max(apart[0], CLOSEST)]
+
+    def measure(self, queries: dict[int, np.ndarray], neighbours: list[tuple[int, list[int]]], covered: float = COVERED) -> None:
+        """Sets the ratio at which queries reach the given share of their neighbours, told as (query, lists that hold it)."""
+        if not neighbours:
+            return
+        points = np.stack([np.append(q, 0.0) for q in queries.values()])
+        apart = distances(points, self.centroids)
+        apart /= np.maximum(apart.min(axis=1, keepdims=True), CLOSEST)
+        row = {query: i for i, query in enumerate(queries)}
+        self.ratio = float(np.quantile([apart[row[query], held].min() for query, held in neighbours], covered)) * (1 + 1e-9)
+
+
+def connected_links(apart: np.ndarray) -> list[np.ndarray]:
+    """Each centroid's nearest ones, in both directions.
+
+    A centroid that is near no other would be out of reach, so each is also
+    linked with the nearest one before it, which joins all of them.
+    """
+    near = np.argsort(apart, axis=1)[:, 1 : GRAPH_LINKS + 1]
+    linked = [set(own.tolist()) for own in near]
+    for i, own in enumerate(near):
+        for j in (*own.tolist(), *([int(apart[i, :i].argmin())] if i else [])):
+            linked[i].add(j)
+            linked[j].add(i)
+    return [np.array(sorted(own - {i}), dtype=int) for i, own in enumerate(linked)]
 
-    def _measured_ratio(self, sample: np.ndarray, points: np.ndarray, k: int, covered: float) -> float:
-        """The ratio at which sample queries reach the given share of their true neighbours in the sample."""
-        asked = np.linspace(0, len(sample) - 1, min(200, len(sample))).astype(int)
-        products = sample[asked] @ sample.T
-        products[np.arange(len(asked)), asked] = -np.inf
-        apart = distances(np.concatenate([sample[asked], np.zeros((len(asked), 1))], axis=1), self.centroids)
-        apart /= np.maximum(apart.min(axis=1, keepdims=True), 1e-9)
-        true = np.argsort(-products, axis=1)[:, : min(k, max(1, len(sample) - 1))]
-        lists = self.lists_of(points[true.ravel()])
-        ratios = [apart[i // true.shape[1], own].min() for i, own in enumerate(lists)]
-        return float(np.quantile(ratios, covered)) * (1 + 1e-9)
+
+def far_apart(apart: np.ndarray, number: int) -> np.ndarray:
+    """Up to ``number`` points, each the farthest from those before it, so that every region has one."""
+    chosen, nearest = [0], apart[0]
+    while len(chosen) < min(number, len(apart)):
+        chosen.append(int(nearest.argmax()))
+        nearest = np.minimum(nearest, apart[chosen[-1]])
+    return np.unique(chosen)
 
 
 def even_centroids(points: np.ndarray, lists: int, rng: np.random.Generator) -> np.ndarray:
@@ -110,30 +135,50 @@ def even_centroids(points: np.ndarray, lists: int, rng: np.random.Generator) ->
     return np.stack([points[own].mean(axis=0) for _, _, own in heap])
 
 
+def true_neighbours(vectors: DataFrame, queries: dict[int, np.ndarray], k: int) -> DataFrame:
+    """The k nearest of a few queries, compared with every row."""
+    asked = np.stack(list(queries.values()))
+
+    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found = {query: (np.empty(0, np.int64), np.empty(0)) for query in queries}
+        for batch in batches:
+            ids = batch["id"].to_numpy()
+            for query, scores in zip(queries, asked @ matrix(batch["v"]).T):
+                other = ids != query
+                seen = [np.concatenate(pair) for pair in zip(found[query], (ids[other], scores[other]))]
+                top = best(seen[1], seen[0], k)
+                found[query] = seen[0][top], seen[1][top]
+        yield packed([(query, *own) for query, own in found.items()])
+
+    return ranked(stored(vectors.mapInPandas(scan, PACKED), "ann-true"), k, "double")
+
+
+def one_per_id(rows: DataFrame, number: int) -> dict[int, np.ndarray]:
+    """About ``number`` rows as vectors by id, the same on every run."""
+    single = hash_sample(rows, "id", number).groupBy("id").agg(F.min("v").alias("v"))
+    return {r.id: np.array(r.v) for r in single.orderBy("id").collect()}
+
+
 def nearest(vectors: DataFrame, queries: Column, k: int) -> DataFrame:
     """The k nearest found of every query row among all other rows, by largest inner product.
 
     ``vectors`` has id and v.  Every row is indexed; only the centroids come from
-    a sample of SAMPLE_ROWS rows.  Without two usable vectors there are no rows.
+    a sample of SAMPLE_ROWS rows, and how many lists a query reads from the true
+    neighbours of MEASURED_QUERIES queries.  Without two usable vectors there are no rows.
     """
     vectors = stored(vectors, "ann-vectors")
     rows = vectors.count()
     if not rows:
         return ranked(vectors.sparkSession.createDataFrame([], "query_id bigint, ids array<bigint>, scores array<double>"), k, "double")
     longest = vectors.agg(F.max(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x))).first()[0]
-    single = hash_sample(vectors, "id", SAMPLE_ROWS).groupBy("id").agg(F.min("v").alias("v"))
-    sample = [r.v for r in single.orderBy("id").collect()] or [vectors.first().v]
+    sample = list(one_per_id(vectors, SAMPLE_ROWS).values()) or [vectors.first().v]
     size = share_rows(rows)
-    index = ListIndex(np.array(sample), longest, min(MOST_LISTS, max(1, rows // size)), k)
+    index = ListIndex(np.array(sample), longest, min(MOST_LISTS, max(1, rows // size)))
 
     @F.pandas_udf("array<int>")
     def holding(v: pd.Series) -> pd.Series:
         return pd.Series([own.tolist() for own in index.lists_of(lifted(matrix(v), index.longest))])
 
-    @F.pandas_udf("array<int>")
-    def reading(q: pd.Series) -> pd.Series:
-        return pd.Series([index.visits(own).tolist() for own in matrix(q)])
-
     def scan(share: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         ids, held = share["id"].to_numpy(), matrix(share["v"])
         out = []
@@ -147,6 +192,16 @@ def nearest(vectors: DataFrame, queries: Column, k: int) -> DataFrame:
 
     listed = stored(vectors.withColumn("part", F.explode(holding("v"))), "ann-lists")
     sizes = {r.part: r["count"] for r in listed.groupBy("part").count().collect()}
+    measured = one_per_id(vectors.where(queries), MEASURED_QUERIES)
+    if measured:
+        true = F.broadcast(true_neighbours(vectors, measured, k))
+        held = true.join(listed, true.vec_id == listed.id).groupBy("query_id", "vec_id").agg(F.collect_set("part").alias("parts"))
+        index.measure(measured, [(r.query_id, r.parts) for r in held.collect()])
+
+    @F.pandas_udf("array<int>")
+    def reading(q: pd.Series) -> pd.Series:
+        return pd.Series([index.visits(own).tolist() for own in matrix(q)])
+
     asked = vectors.where(queries).select(F.col("id").alias("query_id"), F.col("v").alias("q"))
     found = search(in_pieces(listed, sizes, 2 * size), asked.withColumn("part", F.explode(reading("q"))), scan, "ann-found")
     return ranked(found, k, "double")
