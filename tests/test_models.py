@@ -110,6 +110,15 @@ def test_arima_continues_lines_and_cycles():
     assert weekly["model"][0] == "auto_arima_s7" and np.allclose(weekly["forecast"], [5, 5, 5, 5, 5, 5, 20])
 
 
+def test_a_frame_of_many_series_is_forecast_at_once():
+    both = pd.concat([_series(range(40)).assign(store_id=2), _series([1, 2] * 10)])
+    for group in (TS.arima_group(2), TS.auto_arima_group(2), TS.trend_seasonal_group(2)):
+        found = group(both)
+        assert found["store_id"].tolist() == [1, 1, 2, 2] and found["step"].tolist() == [1, 2, 1, 2]
+        alone = [group(part)["forecast"] for _, part in both.groupby("store_id")]
+        assert np.allclose(found["forecast"], np.concatenate(alone))
+
+
 def test_arima_orders_are_judged_on_days_they_did_not_learn_from():
     rng = np.random.default_rng(8)
     walk = np.cumsum(rng.normal(size=300)) + 50
