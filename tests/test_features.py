@@ -2,9 +2,11 @@
 
 import datetime as dt
 from decimal import Decimal
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
+from tillflow import session
 from tillflow.operators import features as fx
 from tillflow.operators.series import daily_units, lag_features, sequence_windows
 
@@ -55,3 +57,12 @@ def test_bands_are_right_closed(spark):
 def test_loyalty_text_flags(spark):
     df = spark.createDataFrame([("1",), ("0",), ("yes",), ("",), (None,), ("2.7",)], "m string")
     assert [r.f for r in df.select(fx.loyalty_member(F.col("m")).alias("f")).collect()] == [1, 0, 0, 0, 0, 2]
+
+
+def test_kept_steps_take_little_room(spark, monkeypatch, scratch):
+    monkeypatch.setattr(session, "shared_dir", lambda _: scratch)
+    spark.sparkContext.setCheckpointDir(scratch)
+    rows = spark.range(100_000).select("id", *[(F.col("id") % n).cast("double").alias(f"c{n}") for n in range(2, 22)])
+    kept = session.cut_lineage(rows)
+    assert kept.exceptAll(rows).isEmpty() and kept.count() == 100_000
+    assert 0 < sum(f.stat().st_size for f in Path(scratch).rglob("*") if f.is_file()) < 100_000 * 21 * 8 / 2
