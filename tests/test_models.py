@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillflow.operators import models as M
 from tillflow.operators import timeseries as TS
+from tillflow.operators.series import daily_units
 from tillflow.plans.forecast import sequence_score
 
 
@@ -137,6 +138,14 @@ def test_sequence_scores_invert_the_scaling_of_the_training_days(spark):
     assert [r.predicted for r in found] == [104.0, 104.0, 10.0, 0.0, 10.0, 0.0, 10.0, 0.0, 10.0, 500.0]
 
 
+def test_sequence_scores_shuffle_only_days_with_sales(spark):
+    lines = spark.createDataFrame([(1, 1, dt.datetime(2024, 1, d), 2) for d in (1, 5, 20)], "store_id int, product_id int, ts timestamp, quantity int")
+    found = sequence_score(daily_units(lines))
+    assert [r.actual for r in found.orderBy("day").collect()] == [2.0 if d in (1, 5, 20) else 0.0 for d in range(1, 21)]
+    # By series and day, then by series: once for the rows and once for the range of their units.
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 4
+
+
 def test_trend_seasonal_recovers_weekly_signal():
     days = pd.date_range("2024-01-01", periods=140, freq="D")
     units = 10 + 3 * (days.dayofweek >= 5) + 0.02 * np.arange(140)
