@@ -6,9 +6,12 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
+from tests.fixtures import write_shop
 from tillflow import session
 from tillflow.operators import features as fx
 from tillflow.operators.series import daily_units, lag_features, sequence_windows
+from tillflow.plans.features import build_feature_matrix
+from tillflow.sources.tables import Sources
 
 
 def _lines(spark, quantities):
@@ -66,3 +69,12 @@ def test_kept_steps_take_little_room(spark, monkeypatch, scratch):
     kept = session.cut_lineage(rows)
     assert kept.exceptAll(rows).isEmpty() and kept.count() == 100_000
     assert 0 < sum(f.stat().st_size for f in Path(scratch).rglob("*") if f.is_file()) < 100_000 * 21 * 8 / 2
+
+
+def test_feature_table_keeps_neither_wide_nor_future_rows(spark, monkeypatch, scratch):
+    monkeypatch.setattr(session, "shared_dir", lambda _: f"{scratch}/kept")
+    matrix = build_feature_matrix(Sources(spark, write_shop(spark, f"{scratch}/shop")), periods=1)
+    assert matrix.where("part = 'future'").count() == 3 * 30
+    kept = [spark.read.parquet(str(f)) for f in Path(scratch).glob("kept/tillflow/steps/*")]
+    assert kept and not any({"price_x_age", "category_encoded"} & set(df.columns) for df in kept)
+    assert all(df.where("part = 'future'").isEmpty() for df in kept if "part" in df.columns)
