@@ -10,7 +10,7 @@ from tests.fixtures import write_shop
 from tillflow import session
 from tillflow.operators import features as fx
 from tillflow.operators.series import daily_units, lag_features, sequence_windows
-from tillflow.plans.features import build_feature_matrix
+from tillflow.plans.features import build_feature_matrix, future_features
 from tillflow.sources.tables import Sources
 
 
@@ -78,3 +78,8 @@ def test_feature_table_keeps_neither_wide_nor_future_rows(spark, monkeypatch, sc
     kept = [spark.read.parquet(str(f)) for f in Path(scratch).glob("kept/tillflow/steps/*")]
     assert kept and not any({"price_x_age", "category_encoded"} & set(df.columns) for df in kept)
     assert all(df.where("part = 'future'").isEmpty() for df in kept if "part" in df.columns)
+
+
+def test_future_days_are_laid_out_after_all_shuffles(spark):
+    plan = future_features(_lines(spark, [1, 2, 3]))._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("BroadcastNestedLoopJoin") < plan.index("Exchange hashpartitioning")
