@@ -4,6 +4,7 @@ import datetime as dt
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from tillflow.operators import models as M
@@ -155,3 +156,18 @@ def test_trend_seasonal_recovers_weekly_signal():
     weekend = out["forecast"][future.dt.dayofweek >= 5].mean()
     weekday = out["forecast"][future.dt.dayofweek < 5].mean()
     assert weekend - weekday > 2.0 and (out["forecast"] >= 0).all()
+
+
+def test_trees_learn_the_same_from_counted_lines(spark):
+    noise = (F.col("id") * 37 % 11).cast("double")
+    fit = spark.range(20_000).select("id", (F.col("id") % 12).cast("double").alias("hour"), (F.col("id") % 7).cast("double").alias("weekday"))
+    fit = fit.withColumn("y", F.col("hour") * F.col("weekday") + noise)
+    features = ("hour", "weekday")
+    rows, lines = M.tree_rows(fit, features, "y", shares=4)
+    assert lines == 20_000 and rows.count() <= 12 * 7 * 4 and rows.agg(F.sum("_weight")).first()[0] == 20_000
+    assert M.tree_rows(fit, ("id", "hour"), "y")[1] is None
+    plain = GBTRegressor(featuresCol="features", labelCol="y", maxIter=3, maxDepth=3, seed=7).fit(M.assemble(fit, features))
+    grid = M.assemble(fit.where("id < 84"), features)
+    found = [M.gbt_model(rows, features, "y", iters=3, depth=3) for rows in (fit.unionAll(fit).unionAll(fit),)] + [plain]
+    counted, alone = ([r.prediction for r in m.transform(grid).orderBy("id").collect()] for m in found)
+    assert np.allclose(counted, alone)
