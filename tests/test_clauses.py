@@ -49,3 +49,9 @@ def test_repeated_lines_keep_their_own_lags(spark):
 def test_one_row_per_key(spark):
     df = spark.createDataFrame([(1, "b"), (1, "a"), (2, None)], "k int, v string")
     assert sorted(map(tuple, one_per_key(df, "k").collect())) == [(1, "a"), (2, None)]
+
+
+def test_an_ensemble_shuffles_its_predictions_once(spark):
+    one = spark.range(10).selectExpr("id as position", "id as transaction_id", "1D as actual", "double(id) as predicted")
+    plan = ensemble_predictions({"a": one, "b": one})._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(position") == 1

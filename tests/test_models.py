@@ -163,11 +163,11 @@ def test_trees_learn_the_same_from_counted_lines(spark):
     fit = spark.range(20_000).select("id", (F.col("id") % 12).cast("double").alias("hour"), (F.col("id") % 7).cast("double").alias("weekday"))
     fit = fit.withColumn("y", F.col("hour") * F.col("weekday") + noise)
     features = ("hour", "weekday")
-    rows, lines = M.tree_rows(fit, features, "y", shares=4)
-    assert lines == 20_000 and rows.count() <= 12 * 7 * 4 and rows.agg(F.sum("_weight")).first()[0] == 20_000
+    rows, lines = M.tree_rows(fit, features, "y", size=1)
+    assert lines == 20_000 and rows.count() <= 12 * 7 * 8 and rows.agg(F.sum("_weight")).first()[0] == 20_000
     assert M.tree_rows(fit, ("id", "hour"), "y")[1] is None
     plain = GBTRegressor(featuresCol="features", labelCol="y", maxIter=3, maxDepth=3, seed=7).fit(M.assemble(fit, features))
     grid = M.assemble(fit.where("id < 84"), features)
-    found = [M.gbt_model(rows, features, "y", iters=3, depth=3) for rows in (fit.unionAll(fit).unionAll(fit),)] + [plain]
-    counted, alone = ([r.prediction for r in m.transform(grid).orderBy("id").collect()] for m in found)
+    fivefold = M.gbt_model(fit.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(5)))), features, "y", iters=3, depth=3)
+    counted, alone = ([r.prediction for r in m.transform(grid).orderBy("id").collect()] for m in (fivefold, plain))
     assert np.allclose(counted, alone)
