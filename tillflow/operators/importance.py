@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.operators.ranking import global_positions
+from tillflow.session import cut_lineage
 
 
 def permutation_importance(
@@ -29,7 +30,9 @@ def permutation_importance(
         {f: F.when(F.col("_copy") == i, F.col("_value")).otherwise(F.col(f)) for i, f in enumerate(features, 1)}
     )
     number = len(features) + 1
-    scored = predict(shuffled.withColumn("position", F.col("_place") * number + F.col("_copy")).drop("_place", "_copy", "_value"))
+    numbered = shuffled.withColumn("position", F.col("_place") * number + F.col("_copy")).drop("_place", "_copy", "_value")
+    # A model of several members reads the copies once for each.
+    scored = predict(cut_lineage(numbered))
     error = F.sqrt(F.avg((F.col("actual") - F.col("predicted")) ** 2))
     errors = scored.groupBy((F.col("position") % number).alias("_copy")).agg(error.alias("_rmse"))
     names = test.sparkSession.createDataFrame(list(enumerate(features, 1)), "_copy bigint, feature string")
