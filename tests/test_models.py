@@ -171,3 +171,14 @@ def test_trees_learn_the_same_from_counted_lines(spark):
     fivefold = M.gbt_model(fit.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(5)))), features, "y", iters=3, depth=3)
     counted, alone = ([r.prediction for r in m.transform(grid).orderBy("id").collect()] for m in (fivefold, plain))
     assert np.allclose(counted, alone)
+
+
+def test_days_without_sales_count_as_zero_units(spark):
+    rng = np.random.default_rng(3)
+    whole = _series(np.where(rng.random(90) < 0.2, rng.integers(1, 9, 90), 0))
+    whole.loc[[0, 89], "units"] = 5.0
+    sold = whole[whole["units"] > 0]
+    for group in (TS.arima_group(5), TS.auto_arima_group(5), TS.trend_seasonal_group(5)):
+        pd.testing.assert_frame_equal(group(sold), group(whole))
+    frames = [spark.createDataFrame(pdf, "store_id bigint, product_id bigint, day date, units double") for pdf in (sold, whole)]
+    assert TS.exp_smoothing(frames[0]).collect() == TS.exp_smoothing(frames[1]).collect()
