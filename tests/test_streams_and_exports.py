@@ -31,10 +31,10 @@ def test_incremental_load_dedupes_and_restarts(spark, scratch):
     src = os.path.join(scratch, "src")
     _source_with_batches(spark, src)
     pattern_root = os.path.join(src, "pos_transactions.parquet")
-    # The stream reads one file per trigger, so the three files arrive as three batches.
+    # The stream is told to read one file per trigger, so the three files arrive as three batches.
     target, cp = os.path.join(scratch, "t"), os.path.join(scratch, "cp")
-    first = L.incremental_transaction_load(spark, src, target, cp).collect()
-    again = L.incremental_transaction_load(spark, src, target, cp).collect()
+    first = L.incremental_transaction_load(spark, src, target, cp, max_files=1).collect()
+    again = L.incremental_transaction_load(spark, src, target, cp, max_files=1).collect()
     assert sorted(r.transaction_id for r in first) == [1, 2, 3, 4, 5, 6, 7]
     assert sorted(map(tuple, first)) == sorted(map(tuple, again))
     bad = [r for r in first if r.transaction_id == 7][0]
@@ -42,14 +42,22 @@ def test_incremental_load_dedupes_and_restarts(spark, scratch):
     assert os.path.isdir(pattern_root)
 
 
+def test_small_files_share_a_batch(spark, scratch):
+    src, target = os.path.join(scratch, "src"), os.path.join(scratch, "t")
+    _source_with_batches(spark, src)
+    found = L.incremental_transaction_load(spark, src, target, os.path.join(scratch, "cp")).collect()
+    assert sorted(r.transaction_id for r in found) == [1, 2, 3, 4, 5, 6, 7]
+    assert [f for f in os.listdir(target) if f.startswith("batch=")] == ["batch=0"]
+
+
 def test_daily_store_revenue_counts_repeats_once(spark, scratch):
     src = os.path.join(scratch, "src")
     _source_with_batches(spark, src)
     state, cp = os.path.join(scratch, "s"), os.path.join(scratch, "cp")
-    got = {(r.store_id, str(r.day)): (r.revenue, r.lines) for r in L.streaming_daily_store_revenue(spark, src, state, cp).collect()}
+    got = {(r.store_id, str(r.day)): (r.revenue, r.lines) for r in L.streaming_daily_store_revenue(spark, src, state, cp, max_files=1).collect()}
     assert got[(1, "2024-01-01")] == (10.0, 1)
     assert (9, "2024-03-02") in got and len(got) == 6
-    again = {(r.store_id, str(r.day)): (r.revenue, r.lines) for r in L.streaming_daily_store_revenue(spark, src, state, cp).collect()}
+    again = {(r.store_id, str(r.day)): (r.revenue, r.lines) for r in L.streaming_daily_store_revenue(spark, src, state, cp, max_files=1).collect()}
     assert again == got
 
 
@@ -63,7 +71,7 @@ def test_lag_features_look_back_across_batches_and_restarts(spark, scratch):
         rows = [{**first, "transaction_id": n, "quantity": None if sold[n] is None else Decimal(sold[n]), "loaded_at": start + dt.timedelta(hours=n + late)} for n in numbers]
         lines = spark.createDataFrame([tuple(r.values()) for r in rows], POS_SCHEMA)
         lines.coalesce(1).write.mode("append").parquet(os.path.join(source, "pos_transactions.parquet"))
-        found = lags.streaming_lag_features(spark, source, os.path.join(scratch, "t"), os.path.join(scratch, "cp"))
+        found = lags.streaming_lag_features(spark, source, os.path.join(scratch, "t"), os.path.join(scratch, "cp"), max_files=1)
         return {r.transaction_id: r for r in found.collect()}
 
     early = deliver([0, 1, 2])

@@ -46,7 +46,7 @@ def add_lag_features(spark: SparkSession, batch: DataFrame, batch_id: int, targe
         lines.withColumn("_back", back).where(F.col("_back") <= LAG_REACH).drop("_back", "_batch").write.parquet(new_attempt(latest))
 
 
-def streaming_lag_features(spark: SparkSession, source_dir: str, target: str, checkpoint: str, max_files: int = 1) -> DataFrame:
+def streaming_lag_features(spark: SparkSession, source_dir: str, target: str, checkpoint: str, max_files: int | None = None) -> DataFrame:
     """Runs the stream until the source is consumed; returns the feature table.
 
     Lines without a valid time, store or product have no row.

@@ -31,6 +31,9 @@ LOAD_COLUMNS = (
 #: Transaction ids in one folder of seen ids. Ids grow over time, so a batch touches few ranges.
 ID_RANGE = 10_000_000
 
+#: Files in one micro-batch. Each batch has fixed costs, so their number follows the data and not how finely it is cut.
+BATCH_BYTES = 128 * 1024 * 1024
+
 
 def committed(spark: SparkSession, folder: str) -> bool:
     """True when some attempt at writing this batch finished."""
@@ -62,13 +65,17 @@ def unseen(spark: SparkSession, rows: DataFrame, path: str, schema: str) -> Data
     return rows.join(seen.select("transaction_id"), "transaction_id", "left_anti")
 
 
-def line_stream(spark: SparkSession, source_dir: str, name: str = "pos_transactions", max_files: int = 1) -> DataFrame:
-    """The source table as a file stream (schema taken from the table once)."""
+def line_stream(spark: SparkSession, source_dir: str, name: str = "pos_transactions", max_files: int | None = None) -> DataFrame:
+    """The source table as a file stream (schema taken from the table once).
+
+    A micro-batch takes files up to ``BATCH_BYTES``, or ``max_files`` of them if given.
+    """
     path = table_path(source_dir, name)
     schema = spark.read.parquet(path).schema
     # A glob lets the file source accept a table stored as one file as well as a folder.
     pattern = f"{source_dir.rstrip('/')}/{name}[.]parquet"
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(pattern)
+    size = ("maxFilesPerTrigger", max_files) if max_files else ("maxBytesPerTrigger", BATCH_BYTES)
+    return spark.readStream.schema(schema).option(*size).parquet(pattern)
 
 
 def canonical_load_rows(batch: DataFrame) -> DataFrame:
@@ -101,7 +108,7 @@ def append_new_transactions(spark: SparkSession, batch: DataFrame, batch_id: int
 
 
 def incremental_transaction_load(
-    spark: SparkSession, source_dir: str, target: str, checkpoint: str, max_files: int = 1
+    spark: SparkSession, source_dir: str, target: str, checkpoint: str, max_files: int | None = None
 ) -> DataFrame:
     """Runs the stream until the source is consumed; returns the canonical table."""
     query = (
@@ -156,7 +163,7 @@ def daily_store_revenue(spark: SparkSession, state: str) -> DataFrame:
 
 
 def streaming_daily_store_revenue(
-    spark: SparkSession, source_dir: str, state: str, checkpoint: str, max_files: int = 1
+    spark: SparkSession, source_dir: str, state: str, checkpoint: str, max_files: int | None = None
 ) -> DataFrame:
     query = (
         line_stream(spark, source_dir, max_files=max_files)
