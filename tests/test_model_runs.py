@@ -9,6 +9,7 @@ from tests.fixtures import write_shop
 from tillflow.operators import features as fx
 from tillflow.plans import model_runs
 from tillflow.plans.features import build_feature_matrix
+from tillflow.session import finished_folders, shared_dir
 from tillflow.sources.tables import Sources
 
 SETTINGS = {"models": ["baseline", "ridge", "gbt"], "trials": 4, "months_ahead": 1}
@@ -77,7 +78,15 @@ def test_models_are_fitted_again_only_for_a_changed_source(spark, scratch):
     settings = {**SETTINGS, "models": ["baseline"]}
     first = model_runs.latest_run(src, settings)
     assert model_runs.latest_run(src, settings) == first
+    steps = f"{shared_dir(spark)}/tillflow/steps/*"
+    before = finished_folders(spark, steps)
     later = model_runs.new_run(src, settings)
+    # Joined lines are gone once the features are written.  These are computed for the first eight days of
+    # three series and once for each of 30 days.
+    assert finished_folders(spark, steps) == before and model_runs.saved(spark, later, "coming").count() == 3 * 8 + 30
+    kept = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(later).select("path").collect()
+    assert not any("/future/" in r.path for r in kept)
+    assert model_runs.saved(spark, later, "future").select("date", "store_id", "product_id").distinct().count() == 90
     assert later != first and model_runs.latest_run(src, settings) == later
     src.pos_transactions.limit(1).write.mode("append").parquet(f"{scratch}/shop/pos_transactions.parquet")
     assert model_runs.latest_run(src, settings) not in (first, later)
@@ -98,6 +107,8 @@ def test_feature_table_of_a_small_shop_by_hand(spark, scratch):
     assert [lines[i].category_encoded for i in (1, 3, 6)] == [0, 1, 2]
     future = [r for r in rows if r.part == "future"]
     assert len(future) == 3 * 30 and {r.hour for r in future} == {18}
+    assert len({(r.product_id, r.ts) for r in future}) == len({r.position for r in future}) == 90
+    assert all((r.month, r.day, r.dayofweek, r.hour_x_dayofweek) == (r.ts.month, r.ts.day, r.ts.weekday(), 18 * r.ts.weekday()) for r in future)
     coming = min((r for r in future if r.product_id == 1), key=lambda r: r.ts)
     assert (str(coming.ts), coming.y, coming.lag_1, coming.price, coming.age) == ("2024-03-03 18:00:00", None, 4, 10, 80)
 
